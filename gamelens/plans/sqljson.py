@@ -39,3 +39,11 @@ def jarray(obj: str, path: str) -> str:
     """The array at ``path`` as a DuckDB list of JSON values (NULL if not an array)."""
     return (f"(CASE WHEN json_type({obj}, '{path}') = 'ARRAY' "
             f"THEN CAST(json_extract({obj}, '{path}') AS JSON[]) END)")
+
+
+def jobject(text: str) -> str:
+    """``text`` as a JSON object, decoding a double-encoded object once; else NULL."""
+    inner = f"json_extract_string({text}, '$')"
+    return (f"(CASE WHEN json_valid({text}) AND json_type({text}) = 'OBJECT' THEN CAST({text} AS JSON) "
+            f"WHEN json_valid({text}) AND json_type({text}) = 'VARCHAR' AND json_valid({inner}) "
+            f"AND json_type({inner}) = 'OBJECT' THEN CAST({inner} AS JSON) END)")
