@@ -7,6 +7,8 @@ Parquet column pruning and filter pushdown always apply.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
@@ -88,3 +90,19 @@ class Tables:
         """Expose every raw table to ``spark.sql`` under its own name."""
         for name in SCHEMAS:
             read_table(self.spark, self.base_dir, name).createOrReplaceTempView(name)
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one raw table as a file stream (new files are new micro-batches).
+
+    A table stored as a single file is watched through a one-file glob, since
+    a file stream needs a folder or a pattern.
+    """
+    path = table_path(base_dir, name)
+    if os.path.isfile(path):
+        path = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
