@@ -40,21 +40,23 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return spark
 
 
+_FALLBACK_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the setting is absent
-    (a local test session) a private temporary folder is created and
-    registered, so that later calls agree on it.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder).  Only when neither is set (a local test session) a private
+    temporary folder is made once per application and registered as the
+    checkpoint folder, so that later calls agree on it.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="gamelens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+        configured = _FALLBACK_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="gamelens-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured
 
 

@@ -21,8 +21,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     spark = build_session("local[4]", 4, app_name="gamelens-tests")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gamelens-test-"))
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gamelens-test-"))
     yield spark
 
 
