@@ -223,20 +223,26 @@ def dim_date(api_calls: DataFrame, appearances: DataFrame) -> DataFrame:
     )
 
 
-def key_responses(api_calls: DataFrame) -> DataFrame:
-    """Canonical cache key and expiry for each successful call with a body."""
-    ok = api_calls.where((F.col("response_status") == 200) & F.col("response_body").isNotNull())
+def request_key() -> Column:
+    """``action:k=v&...`` with the base action and the parameters sorted by name."""
     base = F.regexp_replace("action", "-cached$", "")
     params = F.from_json("parameters", "map<string,string>")
     pairs = F.transform(F.array_sort(F.map_entries(params)),
                         lambda e: F.concat(e["key"], F.lit("="), F.coalesce(e["value"], F.lit("null"))))
+    return F.concat(base, F.lit(":"), F.coalesce(F.array_join(pairs, "&"), F.lit("")))
+
+
+def key_responses(api_calls: DataFrame) -> DataFrame:
+    """Canonical cache key and expiry for each successful call with a body."""
+    ok = api_calls.where((F.col("response_status") == 200) & F.col("response_body").isNotNull())
+    base = F.regexp_replace("action", "-cached$", "")
     ttl = F.coalesce(
         F.element_at(F.create_map(*[x for k, v in CACHE_TTL_MINUTES.items()
                                     for x in (F.lit(k), F.lit(v))]), base),
         F.lit(DEFAULT_TTL_MINUTES))
     return ok.select(
         "id",
-        F.concat(base, F.lit(":"), F.coalesce(F.array_join(pairs, "&"), F.lit(""))).alias("request_key"),
+        request_key().alias("request_key"),
         ttl.cast("int").alias("ttl_minutes"),
         F.timestamp_add("MINUTE", ttl, F.col("created_at")).alias("expires_at"),
     )
