@@ -144,6 +144,8 @@ def kmeans_global(points: DataFrame, id_col: str, feature_cols: Sequence[str], k
                                 "sq_distance": dist[:, 0]})
 
     id_type = points.schema[id_col].dataType.simpleString()
+    # The cached points served the fit; the lazy assignments recompute them from lineage.
+    pts.unpersist()
     assignments = pts.mapInPandas(label, f"_id {id_type}, cluster int, sq_distance double") \
         .withColumnRenamed("_id", id_col)
     spark = points.sparkSession
