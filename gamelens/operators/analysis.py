@@ -18,7 +18,7 @@ from gamelens.functions import jsonx as J
 from gamelens.functions.numeric import js_round
 from gamelens.operators import players as PL
 from gamelens.operators import tournaments as TR
-from gamelens.operators.common import latest_per_key, top_n_per_key
+from gamelens.operators.common import history_slice, latest_per_key, prefer_source, top_n_per_key
 
 # Stat providers by base action, in order of preference when merging.
 STAT_PROVIDERS = [("stats", "osirion", 0), ("fortnite-api-stats", "fortnite-api", 1),
@@ -162,8 +162,7 @@ def mode_stats(api_calls: DataFrame) -> DataFrame:
     overall = latest_per_key(overall.withColumn("_r", rank), key, ["_r"], earliest=True).drop("_r")
     both = modes.unionByName(overall.select(*modes.columns))
     # At most one payload per provider and time frame remains per account.
-    best = F.min("priority").over(Window.partitionBy("account_id", "timeframe"))
-    chosen = both.withColumn("_best", best).where(F.col("priority") == F.col("_best"))
+    chosen = prefer_source(both, ["account_id", "timeframe"], "priority")
     return chosen.select(
         "account_id", "timeframe", "mode", "provider",
         *[F.col(c).cast("long").alias(c) for c in ("matches", "wins", "kills", "deaths")],
@@ -518,8 +517,7 @@ def player_report(snapshots: DataFrame, placements: DataFrame, api_calls: DataFr
     parts.append(_long(profile, "tournament", F.lit(None),
                        ["events", "best_placement", "avg_placement", "top_10", "top_25", "top_100",
                         "top_500", "top_1000", "avg_points", "profile_score"]))
-    recent = top_n_per_key(current, ["account_id"],
-                           [F.desc("captured_at"), F.asc("event_window_id")], max_placements)
+    recent = history_slice(current, ["account_id"], ["captured_at", "event_window_id"], max_placements)
     parts.append(_long(recent, "placement", F.col("event_window_id"),
                        ["placement", "points", "eliminations"], F.col("event_id")))
     sf = PL.season_forecast(snapshots)

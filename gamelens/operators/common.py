@@ -78,3 +78,24 @@ def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn(position, F.row_number().over(w).cast("int"))
             .where(F.col(position) <= n))
+
+
+def history_slice(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int,
+                  newest: bool = True, position: str = "position") -> DataFrame:
+    """Per key, the ``n`` newest (or oldest) rows by ``order`` with a 1-based position.
+
+    A partial limit runs before the shuffle, so a key holding a large share
+    of the rows forwards at most ``n`` rows from each map task.
+    """
+    cols = [F.desc(c) if newest else F.asc(c) for c in order]
+    return top_n_per_key(df, keys, cols, n, position)
+
+
+def prefer_source(df: DataFrame, keys: Sequence[str], priority: str) -> DataFrame:
+    """Per key, only the rows of the most preferred source present (lowest ``priority``).
+
+    Use on inputs already reduced to a bounded number of rows per key (for
+    example one payload per source); the window then sees few rows per key.
+    """
+    best = F.min(priority).over(Window.partitionBy(*keys))
+    return df.withColumn("_best", best).where(F.col(priority) == F.col("_best")).drop("_best")

@@ -291,3 +291,34 @@ def score_fortnite_ranks(snapshots: DataFrame) -> DataFrame:
     tier, score = rank_tier_score(div, J.vnum("m", "$.promotionProgress"))
     return rows.select("account_id", "captured_at", J.vstr("m", "$.rankingType").alias("ranking_type"),
                        div.alias("division"), tier.cast("int").alias("tier"), score.alias("score"))
+
+
+def progress_rows(snapshots: DataFrame) -> DataFrame:
+    """Long progress rows per snapshot: lifetime kd and win rate with the change
+    against the account's previous snapshot (0 the first time), and one row per
+    past season with its change against the season before."""
+    s = snapshot_series(snapshots)
+    def item(name, col):
+        return F.struct(F.lit(name).alias("metric_name"), F.col(col).alias("metric_value"),
+                        F.when(F.col("seq") == 1, F.lit(0.0))
+                        .otherwise(F.coalesce(F.col(col), F.lit(0.0)) - F.coalesce(F.col(f"prev_{col}"), F.lit(0.0)))
+                        .alias("delta"))
+    life = s.select("account_id", "captured_at", F.lit("lifetime").alias("period"),
+                    F.inline(F.array(item("kd", "kd"), item("win_rate", "win_rate"))))
+    seasons = season_deltas(snapshots).select(
+        "account_id", F.lit(None).cast("timestamp").alias("captured_at"),
+        F.coalesce("season_name", F.col("season_index").cast("string")).alias("period"),
+        F.inline(F.array(
+            F.struct(F.lit("season_kd").alias("metric_name"), F.col("kd").alias("metric_value"),
+                     F.col("kd_delta").alias("delta")),
+            F.struct(F.lit("season_win_rate").alias("metric_name"), F.col("win_rate").alias("metric_value"),
+                     F.col("win_rate_delta").alias("delta")))))
+    return life.unionByName(seasons)
+
+
+def fact_player_progress(progress: DataFrame) -> DataFrame:
+    """Progress fact: renamed keys and a date key."""
+    return progress.select(
+        F.col("account_id").alias("player_key"), F.to_date("captured_at").alias("date_key"),
+        F.col("metric_name").alias("metric"), "period", F.col("metric_value").alias("value"),
+        "delta", "captured_at")

@@ -267,3 +267,23 @@ def upsert_appearances(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     vals = [c for c in incoming.columns if c not in keys]
     best = both.groupBy(*keys).agg(F.max_by(F.struct(*vals), "_rank").alias("v"))
     return best.select(*keys, "v.*")
+
+
+def backfill_shop(daily_shops: DataFrame, start=None, end=None) -> DataFrame:
+    """One row per day of an inclusive date range with the stored daily shop
+    snapshots of that day (0 when the day is missing and would be fetched).
+
+    Without bounds the range runs from the first to the last stored day.
+    """
+    bounds = daily_shops.agg(F.min("shop_date").alias("_lo"), F.max("shop_date").alias("_hi"))
+    lo = F.col("_lo") if start is None else F.lit(start).cast("date")
+    hi = F.col("_hi") if end is None else F.lit(end).cast("date")
+    days = bounds.select(F.explode(F.sequence(lo, hi)).alias("shop_date"))
+    per_day = daily_shops.groupBy("shop_date").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.sum("entries_count").alias("entries"),
+        F.sort_array(F.collect_set("source")).alias("sources"))
+    return days.join(per_day, "shop_date", "left").select(
+        "shop_date", F.coalesce("snapshots", F.lit(0)).alias("snapshots"),
+        F.coalesce("entries", F.lit(0)).alias("entries"),
+        F.coalesce("sources", F.array().cast("array<string>")).alias("sources"),
+        F.col("snapshots").isNull().alias("missing"))

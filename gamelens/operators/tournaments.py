@@ -189,3 +189,56 @@ def recent_finished_windows(current: DataFrame, windows: DataFrame, as_of: Colum
     top = top_n_per_key(done, ["account_id"],
                         [F.desc_nulls_last("end_time"), F.asc("event_window_id")], n)
     return top.select("account_id", "position", "event_window_id", "end_time", "placement")
+
+
+# Region aliases of the tournament filter, after upper-casing and keeping letters.
+REGION_ALIASES = {"NAEAST": "NAE", "NAWEST": "NAW", "NACENTRAL": "NAC"}
+
+
+def normalize_region(region: Column) -> Column:
+    """Upper-case letters only, with the long North-America names shortened."""
+    r = F.regexp_replace(F.upper(region), "[^A-Z]", "")
+    out = r
+    for long, short in REGION_ALIASES.items():
+        out = F.when(r == long, F.lit(short)).otherwise(out)
+    return out
+
+
+def filter_tournaments(tournaments: DataFrame, windows: DataFrame, regions: list[str] | None = None,
+                       text: str | None = None) -> DataFrame:
+    """Merged tournaments listed in any of ``regions`` whose name contains
+    ``text`` (ignoring case), latest window first.  Empty filters keep all."""
+    names = windows.groupBy("event_id").agg(F.first("name").alias("name"),
+                                            F.max("begin_time").alias("latest_begin"))
+    t = tournaments.join(names, "event_id", "left")
+    norm = F.transform(F.coalesce("regions", F.array().cast("array<string>")), normalize_region)
+    t = t.withColumn("norm_regions", norm)
+    if regions:
+        wanted = F.array(*[normalize_region(F.lit(r)) for r in regions])
+        t = t.where(F.arrays_overlap("norm_regions", wanted))
+    if text:
+        t = t.where(F.lower(F.coalesce("name", "event_id")).contains(text.lower()))
+    return t.select("event_id", "name", "norm_regions", "window_count", "latest_begin").orderBy(
+        F.desc_nulls_last("latest_begin"), "event_id")
+
+
+def merge_tournament_profiles(live: DataFrame, stored: DataFrame) -> DataFrame:
+    """One profile per account from a live and a stored profile.
+
+    When one side has no events the other is taken whole; otherwise best and
+    mean placement take the smaller value and every other measure the larger,
+    ignoring nulls.
+    """
+    smaller = {"best_placement", "avg_placement"}
+    measures = [c for c in live.columns if c != "account_id"]
+    a = live.select("account_id", *[F.col(c).alias(f"l_{c}") for c in measures])
+    b = stored.select("account_id", *[F.col(c).alias(f"s_{c}") for c in measures])
+    j = a.join(b, "account_id", "full")
+    l_none = F.coalesce(F.col("l_events"), F.lit(0)) == 0
+    s_none = F.coalesce(F.col("s_events"), F.lit(0)) == 0
+    out = []
+    for c in measures:
+        lc, sc = F.col(f"l_{c}"), F.col(f"s_{c}")
+        both = F.least(lc, sc) if c in smaller else F.greatest(lc, sc)
+        out.append(F.when(l_none, sc).when(s_none, lc).otherwise(both).alias(c))
+    return j.select("account_id", *out)

@@ -203,3 +203,8 @@ def shop_totals(spark: SparkSession, base: str) -> DataFrame:
 def explode_shop_appearances(spark: SparkSession, base: str) -> DataFrame:
     """Appearance rows (item, shop day, source) unpacked from shop payloads."""
     return S.explode_shop_appearances(read_table(spark, base, "api_calls"))
+
+
+def backfill_shop(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Every day of a date range with the stored daily shop snapshots of that day."""
+    return S.backfill_shop(S.extract_daily_shop(read_table(spark, base, "api_calls")), start, end)
