@@ -85,7 +85,10 @@ def _parsed_matches(matches: DataFrame, match_puuid) -> DataFrame:
     base = matches.select("match_id", "puuid", "game_duration", "queue_id", "game_creation",
                           m["info"].alias("_info"))
     mine = F.filter(F.col("_info.participants"), lambda p: match_puuid(p["puuid"], F.col("puuid")))
-    return base.select("*", F.get(mine, 0).alias("_p")).where(F.col("_p").isNotNull())
+    # A generator (not a filter on the parsed value) keeps the JSON parse to
+    # one evaluation per row: a filter would be pushed below the projection
+    # and parse the document a second time.
+    return base.select("*", F.explode(F.slice(mine, 1, 1)).alias("_p"))
 
 
 def lol_match_features(matches: DataFrame) -> DataFrame:
@@ -310,9 +313,15 @@ def lol_recommendations(champion_stats: DataFrame) -> DataFrame:
                       (F.col("position") == 1).alias("is_next_pick"))
 
 
-def lol_leaderboard(table: DataFrame, heuristic: DataFrame, n: int = 10) -> DataFrame:
+def lol_leaderboard(table: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` (at most 50) strongest players by skill value, then win rate and KDA.
+
+    The skill value is a column of the player table, so the table is read
+    once and reduced by a per-partition top-k before anything is shuffled.
+    """
     n = min(int(n), 50)
-    j = heuristic.join(table.select("puuid", "game_name", "win_rate", "avg_kda"), "puuid")
+    j = table.select("puuid", "game_name", F.round(skill_value(table), 4).alias("skill_value"),
+                     "win_rate", "avg_kda")
     order = [F.desc("skill_value"), F.desc_nulls_last("win_rate"), F.desc_nulls_last("avg_kda"),
              F.asc("puuid")]
     top = j.orderBy(*order).limit(n)

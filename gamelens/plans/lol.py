@@ -356,7 +356,7 @@ SELECT puuid, position, champion, role, score, position = 1 AS is_next_pick FROM
 
 def lol_leaderboard(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     table = _table(spark, base)
-    return L.lol_leaderboard(table, L.lol_skill_heuristic(table), n)
+    return L.lol_leaderboard(table, n)
 
 
 LOL_LEADERBOARD_SQL = "WITH " + _HEUR + """
