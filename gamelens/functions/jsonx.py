@@ -92,3 +92,15 @@ def nonblank(col) -> Column:
 
 def first_nonblank(*cols) -> Column:
     return F.coalesce(*[nonblank(c) for c in cols])
+
+
+def evaluate_once(df, keep, **cols: Column):
+    """``df`` reduced to ``keep`` plus ``cols``, each evaluated once per row.
+
+    A filter on a projected expression (``parsed.isNotNull()``) is pushed
+    below the projection and evaluates the expression again, so a document
+    would be parsed twice.  An ``inline`` generator stops that push, and the
+    parse runs once.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))
+    return df.select(*keep, F.inline(packed))

@@ -63,8 +63,9 @@ def stat_payloads(api_calls: DataFrame) -> DataFrame:
         priority = F.when(base == action, F.lit(rank)).otherwise(priority)
     calls = api_calls.where(base.isin([a for a, _, _ in STAT_PROVIDERS])
                             & (F.col("response_status") == 200))
-    b = J.parse_object(F.col("response_body"))
-    p = F.try_parse_json("parameters")
+    calls = J.evaluate_once(calls, ["id", "action", "created_at", "response_body"],
+                            _bv=J.parse_object(F.col("response_body")), _pv=F.try_parse_json("parameters"))
+    b, p = F.col("_bv"), F.col("_pv")
     rows = calls.select(
         "id", "created_at", "response_body", provider.alias("provider"), priority.alias("priority"),
         F.coalesce(J.vstr(p, "$.accountId"), J.vstr(b, "$.accountId"), J.vstr(b, "$.account_id"))

@@ -46,7 +46,7 @@ def extract_player_snapshots(api_calls: DataFrame) -> DataFrame:
     calls = api_calls.where(F.col("action").isin(SNAPSHOT_ACTIONS) & (F.col("response_status") == 200))
     body = J.parse_object(F.col("response_body"))
     params = F.try_parse_json("parameters")
-    c = calls.select("id", "action", "created_at", body.alias("_b"), params.alias("_p")).where(
+    c = J.evaluate_once(calls, ["id", "action", "created_at"], _b=body, _p=params).where(
         F.col("_b").isNotNull())
     account = F.coalesce(J.vstr("_p", "$.accountId"), J.vstr("_b", "$.accountId"),
                          J.vstr("_b", "$.account_id"))
@@ -85,9 +85,9 @@ def _n0(v, path: str) -> Column:
 
 def season_series(snapshots: DataFrame) -> DataFrame:
     """Season rows of each account's newest snapshot that lists past seasons."""
-    s = parsed_stats(snapshots.where(F.col("account_id").isNotNull()))
-    seasons = J.varray("_s", "$.pastSeasons")
-    s = s.select("account_id", "captured_at", "stats", seasons.alias("_seasons")).where(
+    seasons = J.varray(J.parse_object(F.col("stats")), "$.pastSeasons")
+    s = J.evaluate_once(snapshots.where(F.col("account_id").isNotNull()),
+                        ["account_id", "captured_at", "stats"], _seasons=seasons).where(
         F.size("_seasons") > 0)
     latest = latest_per_key(s, ["account_id"], ["captured_at", "stats"])
     per = F.transform("_seasons", lambda e, i: F.struct(
@@ -185,7 +185,9 @@ def _lifetime_kd_wr(v) -> tuple[Column, Column]:
 
 def snapshot_series(snapshots: DataFrame) -> DataFrame:
     """kd and win-rate points per account, exact repeats once, numbered by time."""
-    s = parsed_stats(snapshots.where(F.col("account_id").isNotNull())).where(F.col("_s").isNotNull())
+    s = J.evaluate_once(snapshots.where(F.col("account_id").isNotNull()),
+                        ["account_id", "captured_at", "stats"],
+                        _s=J.parse_object(F.col("stats"))).where(F.col("_s").isNotNull())
     kd, wr = _lifetime_kd_wr(F.col("_s"))
     pts = (s.select("account_id", "captured_at", "stats", kd.alias("kd"), wr.alias("win_rate"))
            .where(F.col("kd").isNotNull() | F.col("win_rate").isNotNull())

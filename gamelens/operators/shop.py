@@ -173,7 +173,7 @@ def shop_calls(api_calls: DataFrame) -> DataFrame:
     """
     calls = api_calls.where(F.col("action").isin(SHOP_ACTIONS) & (F.col("response_status") == 200))
     body = J.parse_object(F.col("response_body"))
-    with_body = calls.select("id", "api_source", "created_at", body.alias("_body")).where(
+    with_body = J.evaluate_once(calls, ["id", "api_source", "created_at"], _body=body).where(
         F.col("_body").isNotNull())
     data_t = J.vtype("_body", "$.data")
     shop = F.when(data_t.startswith("OBJECT<") & (data_t != "OBJECT<>"),

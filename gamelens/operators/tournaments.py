@@ -157,7 +157,7 @@ def extract_placements(api_calls: DataFrame) -> DataFrame:
     calls = api_calls.where(F.col("action").isin(PLACEMENT_ACTIONS) & (F.col("response_status") == 200))
     body = J.parse_object(F.col("response_body"))
     params = F.try_parse_json("parameters")
-    c = calls.select("id", "created_at", body.alias("_b"), params.alias("_p")).where(
+    c = J.evaluate_once(calls, ["id", "created_at"], _b=body, _p=params).where(
         F.col("_b").isNotNull())
     rows = c.select("id", "created_at", "_b", "_p",
                     F.posexplode(J.varray("_b", "$.placements")).alias("pos", "e"))
