@@ -150,17 +150,20 @@ def season_skill_clusters(snapshots: DataFrame, n_starts: int = 10, seed: int =
     """Per-account k-means of seasons, read off the latest season's cluster.
 
     Season series are bounded by one snapshot's array, so each account's
-    model is fitted in one task.
+    model is fitted in one task.  The series and the fitted assignments are
+    read by several branches, so each is materialised once.
     """
     from gamelens.operators import clustering as C
+    from gamelens.session import materialize
 
-    s = season_series(snapshots)
+    s = materialize(season_series(snapshots))
     counts = s.groupBy("account_id").agg(F.count(F.lit(1)).cast("int").alias("seasons"))
     big = s.join(counts.where(F.col("seasons") >= 3), "account_id")
     z = C.standardize(big, ["account_id"], ["kd", "win_rate", "matches"], eps=1e-6,
                       zero_scale_to_one=False)
-    assign = C.kmeans(z.withColumn("_pid", F.col("season_index")), ["account_id"], "_pid",
-                      ["z_kd", "z_win_rate", "z_matches"], k=3, n_starts=n_starts, seed=seed)
+    assign = materialize(C.kmeans(z.withColumn("_pid", F.col("season_index")), ["account_id"], "_pid",
+                                  ["z_kd", "z_win_rate", "z_matches"], k=3, n_starts=n_starts,
+                                  seed=seed))
     labelled = big.join(assign.withColumnRenamed("_pid", "season_index"),
                         ["account_id", "season_index"])
     means = labelled.groupBy("account_id", "cluster").agg(F.avg("kd").alias("_kd"))

@@ -157,7 +157,10 @@ def replay_playstyle(features: DataFrame, n_starts: int = 10, seed: int = 42) ->
                                                            for c in STYLE_FEATURES]),
                       ["player_id"], STYLE_FEATURES)
     zcols = [f"z_{c}" for c in STYLE_FEATURES]
-    assign = C.kmeans(z, ["player_id"], "replay_id", zcols, k=3, n_starts=n_starts, seed=seed)
+    from gamelens.session import materialize
+    z = materialize(z)
+    assign = materialize(C.kmeans(z, ["player_id"], "replay_id", zcols, k=3, n_starts=n_starts,
+                                  seed=seed))
     j = z.join(assign, ["player_id", "replay_id"])
     cents = j.groupBy("player_id", "cluster").agg(
         F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(c) for c in zcols])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from gamelens.operators import clustering as C
 from gamelens.operators import lol as L
 from gamelens.plans.sqljson import jarray, jbool, jint, jnum, jstr, nonblank
+from gamelens.session import materialize
 from gamelens.sources.tables import read_table
 
 
@@ -378,8 +379,9 @@ MODEL_COLUMNS = ["win_rate", "avg_kda", "avg_kills", "avg_deaths", "avg_assists"
 
 
 def skill_clusters(table: DataFrame, starts: int = 20, seed: int = 42) -> DataFrame:
-    filled = table.select("puuid", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                                     for c in MODEL_COLUMNS])
+    # One row per player, read by the fit, the labelling and the cluster strengths.
+    filled = materialize(table.select("puuid", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                                                 for c in MODEL_COLUMNS]))
     if filled.limit(3).count() < 3:
         h = L.lol_skill_heuristic(table)
         return h.select("puuid", F.lit(None).cast("int").alias("cluster"), "skill_label")
@@ -402,7 +404,9 @@ def skill_clusters(table: DataFrame, starts: int = 20, seed: int = 42) -> DataFr
 def lol_classifications(spark: SparkSession, base: str, starts: int = 20, seed: int = 42) -> DataFrame:
     """The full classification run over all players with matches."""
     matches, profiles = _matches(spark, base), _profiles(spark, base)
-    mf = L.lol_match_features(matches)
+    # The parsed match rows feed features, champion stats, picks and the model:
+    # written once so the match documents are parsed once.
+    mf = materialize(L.lol_match_features(matches))
     table = L.player_table(L.lol_player_features(mf, profiles), L.score_lol_ranks(profiles))
     skill = skill_clusters(table, starts, seed)
     if skill.schema["cluster"].nullable and table.limit(3).count() < 3:

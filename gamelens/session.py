@@ -67,3 +67,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once as a Parquet table under the shared folder and read it back.
+
+    Used for small reduced intermediates that a plan reads many times (a
+    series per account, a model's assignments): later branches read the
+    written rows instead of re-deriving them, and the lineage is cut, so a
+    lost executor does not trigger the whole derivation again.  (An eager
+    ``checkpoint()`` would compute its input twice: once to count, once to
+    write.)
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -30,7 +30,7 @@ ANALYSIS_SCHEMA = (
 def analyse_players(history: DataFrame, players: DataFrame) -> DataFrame:
     """Metrics, trends and play style of ``players`` over their whole ``history``."""
     mine = history.join(players, "player_id", "left_semi")
-    features = R.replay_features(mine).persist()
+    features = R.replay_features(mine)
     metrics = R.replay_player_metrics(features)
     trends = R.replay_trends(features)
     style = R.replay_playstyle(features).select("player_id", "playstyle")
