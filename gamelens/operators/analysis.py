@@ -19,6 +19,7 @@ from gamelens.functions.numeric import js_round
 from gamelens.operators import players as PL
 from gamelens.operators import tournaments as TR
 from gamelens.operators.common import history_slice, latest_per_key, prefer_source, top_n_per_key
+from gamelens.session import materialize
 
 # Stat providers by base action, in order of preference when merging.
 STAT_PROVIDERS = [("stats", "osirion", 0), ("fortnite-api-stats", "fortnite-api", 1),
@@ -418,9 +419,13 @@ def player_tier(snapshots: DataFrame, placements: DataFrame) -> DataFrame:
     a top-1,000 unreal ladder position), then the ladder, then blended
     public stats combined with the best rank.
     """
-    blended = blend_stats(snapshots)
-    ranks = _rank_summary(ranked_history(snapshots))
-    profile = TR.tournament_profile(TR.upsert_placements(placements))
+    return tier_from(blend_stats(snapshots), ranked_history(snapshots),
+                     TR.tournament_profile(TR.upsert_placements(placements)))
+
+
+def tier_from(blended: DataFrame, history: DataFrame, profile: DataFrame) -> DataFrame:
+    """The tier rules over already computed blended stats, ranked history and profile."""
+    ranks = _rank_summary(history)
     accounts = (blended.select("account_id").unionByName(ranks.select("account_id"))
                 .unionByName(profile.select("account_id")).distinct())
     t = (accounts.join(blended, "account_id", "left").join(ranks, "account_id", "left")
@@ -497,7 +502,10 @@ def player_report(snapshots: DataFrame, placements: DataFrame, api_calls: DataFr
     parts.append(_long(modes.withColumn("metric_mode", F.col("mode")), "mode",
                        F.concat_ws(":", "timeframe", "mode"), ["kd", "win_rate", "matches", "kills"],
                        F.col("provider")))
-    hist = ranked_history(snapshots)
+    # Ranked history and the tournament profile feed several sections and the tier.
+    hist = materialize(ranked_history(snapshots))
+    current = TR.upsert_placements(placements)
+    profile = materialize(TR.tournament_profile(current))
     for cat in ("br", "reload"):
         parts.append(_long(hist.where(F.col("category") == cat), f"rank_{cat}", F.col("season_label"),
                            ["rank_value", "rank_score", "highest_rank_score", "global_ranking"],
@@ -510,11 +518,9 @@ def player_report(snapshots: DataFrame, placements: DataFrame, api_calls: DataFr
     first_copy = latest_per_key(seasons, ["account_id", "period"], ["season_index"], earliest=True)
     parts.append(_long(first_copy, "season", F.col("period"),
                        ["kd", "win_rate", "matches", "kd_delta", "win_rate_delta"]))
-    tier = player_tier(snapshots, placements)
+    tier = tier_from(blend_stats(snapshots), hist, profile)
     parts.append(_long(tier, "tier", F.lit(None), ["tier_value", "kd", "win_rate", "kills_per_match"],
                        F.concat_ws(":", "tier", "reason")))
-    current = TR.upsert_placements(placements)
-    profile = TR.tournament_profile(current)
     parts.append(_long(profile, "tournament", F.lit(None),
                        ["events", "best_placement", "avg_placement", "top_10", "top_25", "top_100",
                         "top_500", "top_1000", "avg_points", "profile_score"]))
