@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from gamelens.llm import language, quality
 from gamelens.llm.decontamination import contamination_digest, find_passages
+from gamelens.llm.exact_duplicates import exact_duplicate_groups
+from gamelens.llm.fuzzy_lines import repeated_lines
+from gamelens.llm.html_text import extract_pages
 from gamelens.llm.near_duplicates import near_duplicate_groups
 from gamelens.llm.packing import pack_documents
 
@@ -29,3 +33,38 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document stands in the benchmark, in windows of ten words."""
     return contamination_digest(find_passages(read_table(spark, tables, "documents"),
                                               read_table(spark, tables, "benchmark")))
+
+
+def _remainder(divisor: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_pages(read_table(spark, tables, "pages"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality scores of all documents; a third of the labels is held out from training."""
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    model = quality.train(docs, labels.where(_remainder(3) != 1))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The predicted language of all documents; a quarter is held out from training."""
+    docs = read_table(spark, tables, "documents")
+    model = language.train(docs.where(_remainder(4) != 2))
+    return language.identify_language(docs, model).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space at most."""
+    return exact_duplicate_groups(read_table(spark, tables, "documents"))
+
+
+def fuzzy_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line almost unchanged."""
+    return repeated_lines(read_table(spark, tables, "documents"))
