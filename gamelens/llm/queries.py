@@ -13,6 +13,7 @@ from gamelens.llm.fuzzy_lines import repeated_lines
 from gamelens.llm.html_text import extract_pages
 from gamelens.llm.near_duplicates import near_duplicate_groups
 from gamelens.llm.packing import pack_documents
+from gamelens.llm.repeated_spans import remove_repeated_spans
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -68,3 +69,8 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def fuzzy_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The lines of each document that repeat an earlier line almost unchanged."""
     return repeated_lines(read_table(spark, tables, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of each document without strings of 50 bytes that an earlier one has."""
+    return remove_repeated_spans(read_table(spark, tables, "documents"))
