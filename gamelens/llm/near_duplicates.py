@@ -15,7 +15,9 @@ from gamelens.session import materialize
 #: Minima per document, in bands of ROWS.  A pair at similarity 0.8 shares no band with probability 6e-5.
 BANDS, ROWS = 32, 6
 #: One byte of each minimum is kept for a first comparison; it must not fall this far below the threshold.
-SIGNATURE_SLACK = 0.13
+SIGNATURE_SLACK = 0.09
+#: Nodes of a bucket that are compared in one group.
+BLOCK_NODES = 1024
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,12 +94,77 @@ def _similar_signature(threshold: float):
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
                         for i in (2, 3))
-                near = (a == b).sum(axis=1) >= least
-                yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(near)),
-                                                  batch.column(1).filter(pa.array(near))], ["u", "v"])
+                near = pa.array((a == b).sum(axis=1) >= least)
+                yield pa.RecordBatch.from_arrays([batch.column(0).filter(near), batch.column(1).filter(near)], ["u", "v"])
     return run
 
 
+def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The share of equal signature bytes of every row of ``a`` with every row of ``b``."""
+    return np.array([(b == row).mean(axis=1) for row in a], np.float32).reshape(len(a), len(b))
+
+
+def _compare_block(threshold: float, spanning: bool):
+    """Compare the stray nodes of a bucket's block with the block's other nodes.
+
+    Pairs of different components whose set sizes and signatures allow the
+    threshold are candidates.  With ``spanning``, only confident ones count, and
+    of these only as many as join the components, best first.
+    """
+    least = threshold if spanning else threshold - SIGNATURE_SLACK
+
+    def run(table: pa.Table) -> pa.Table:
+        node, component, size = (table.column(x).to_numpy() for x in ("node", "component", "n"))
+        stray = table.column("stray").to_numpy()
+        sign = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(node), -1)
+        left, right = np.flatnonzero(stray), np.flatnonzero(~stray)
+        near = _agreement(sign[left], sign[right])
+        low, high = np.minimum.outer(size[left], size[right]), np.maximum.outer(size[left], size[right])
+        i, j = np.nonzero((near >= least) & (component[left][:, None] != component[right]) & (low >= threshold * high))
+        pairs = np.stack([left[i], right[j]], axis=1)
+        if spanning:
+            chosen, owner = [], {}
+
+            def top(x):
+                while owner.get(x, x) != x:
+                    x = owner[x]
+                return x
+
+            for x, y in pairs[np.argsort(-near[i, j], kind="stable")]:
+                cx, cy = top(component[x]), top(component[y])
+                if cx != cy:
+                    owner[cx] = cy
+                    chosen.append((x, y))
+            pairs = np.array(chosen, np.int64).reshape(-1, 2)
+        ends = node[pairs]
+        return pa.table({"u": ends.min(axis=1), "v": ends.max(axis=1)})
+    return run
+
+
+def _blocks(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Buckets that hold several components, as blocks of bounded size.
+
+    A bucket's most frequent component is its main one; nodes of others are
+    stray.  Every block of stray nodes meets every block of all nodes once.
+    """
+    rows = (members.join(labels, "node", "left")
+            .select("band", "node", F.coalesce("component", "node").alias("component")))
+    buckets = (rows.groupBy("band", "component").agg(F.count("*").alias("c")).groupBy("band")
+               .agg(F.sum("c").alias("n_all"), F.max(F.struct("c", "component")).alias("main"), F.count("*").alias("k"))
+               .where("k > 1 and n_all > 2")
+               .select("band", F.col("main.component").alias("main"),
+                       F.ceil(F.col("n_all") / BLOCK_NODES).cast("int").alias("blocks"),
+                       F.ceil((F.col("n_all") - F.col("main.c")) / BLOCK_NODES).cast("int").alias("stray_blocks")))
+    rows = rows.join(buckets, "band").join(nodes, "node")
+    at = F.abs(F.hash("node"))
+    every = rows.select("*", F.lit(False).alias("stray"), (at % F.col("blocks")).alias("i"),
+                        F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1)).alias("j"))
+    stray = rows.where("component <> main").select("*", F.lit(True).alias("stray"),
+                                                   F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"),
+                                                   (at % F.col("stray_blocks")).alias("j"))
+    return every.union(stray).select("band", "i", "j", "node", "component", "n", "signature", "stray")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -107,72 +174,58 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     an empty or null text has none and is linked with nothing.
 
     Equal sets are one node.  Nodes that share a band of MinHash minima form a
-    bucket.  A bucket's smallest and largest node are compared with all others
-    in it: by signature, then exactly on the full sets.  Buckets that still
-    hold several groups go on with their next nodes until every pair that
-    could join two groups has been compared, so no bucket is expanded into all
-    its pairs and no link is lost.
+    bucket.  Links are found in three passes, each followed by connected
+    components: every node with the smallest and largest of its bucket; then
+    the most similar pairs that join components of a bucket; at last every
+    pair of a bucket that still lies in different components.  So no bucket is
+    expanded into all its pairs, and no link that joins groups is lost.  Each
+    candidate is checked by signature, then exactly on the full sets.
 
     Returns one row per input row: ``id_col``, ``n_shingles``,
     ``component_id`` (the smallest id that can be reached, itself included)
     and ``kept`` (it is that id).  Rows that share an id share the decision; a
     null id is never kept unless its group has no other id.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = materialize(texts.mapInArrow(_sketch(shingle), f"id {id_type}, n_shingles long, node long, "
                                             "bands array<long>, signature binary"))
     filled = sketches.where("n_shingles > 0")
-    nodes = filled.groupBy("node").agg(F.min("id").alias("least_id"), F.max("n_shingles").alias("n"))
+    nodes = materialize(filled.groupBy("node").agg(F.min("id").alias("least_id"), F.max("n_shingles").alias("n"),
+                                                   F.first("signature").alias("signature"),
+                                                   F.first("bands").alias("bands")))
 
-    rows = filled.select("node", F.explode("bands").alias("band")).distinct()
+    rows = nodes.select("node", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    members = materialize(rows.join(shared, "band").select("band", "node"))
-
-    candidates = members.select("node").distinct().join(nodes, "node").select("node", F.col("least_id").alias("id"))
+    members = materialize(rows.join(shared, "band").select("band", "node", "lo", "hi"))
+    met = members.select("node").distinct()
+    sketched = nodes.join(met, "node", "left_semi").select("node", "n", "signature")
     sets = materialize(
-        texts.join(candidates.hint("shuffle_hash"), "id").select("node", "text")
-        .mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"]))
-    signatures = materialize(filled.join(members.select("node").distinct(), "node", "left_semi")
-                             .select("node", "signature").dropDuplicates(["node"]))
-
-    links = None
-    labels = spark.createDataFrame([], "node long, component long")
-    open_rows = members.withColumn("component", F.col("node"))
-    while True:
-        hubs = (open_rows.groupBy("band")
-                .agg(F.min(F.struct("component", "node")).alias("lo"), F.max(F.struct("component", "node")).alias("hi"))
-                .where("lo.component < hi.component"))
-        hubs = materialize(hubs.select("band", F.col("lo.node").alias("lo"), F.col("hi.node").alias("hi"),
-                                       F.col("lo.component").alias("lo_c"), F.col("hi.component").alias("hi_c")))
-        if hubs.isEmpty():
-            break
-        compared = open_rows.join(hubs, "band")
-        pairs = (compared.select(F.explode(F.array(F.struct(F.col("lo").alias("hub"), F.col("lo_c").alias("c")),
-                                                   F.struct(F.col("hi").alias("hub"), F.col("hi_c").alias("c")))
-                                           ).alias("h"), "node", "component")
-                 .where("h.c <> component")
-                 .select(F.least("h.hub", "node").alias("u"), F.greatest("h.hub", "node").alias("v")).distinct())
-        s = signatures
-        near = (pairs.join(s.select(F.col("node").alias("u"), F.col("signature").alias("su")), "u")
-                .join(s.select(F.col("node").alias("v"), F.col("signature").alias("sv")), "v")
-                .select("u", "v", "su", "sv").mapInArrow(_similar_signature(threshold), "u long, v long"))
-        both = F.size(F.array_intersect("a", "b"))
-        found = (near.join(sets.select(F.col("node").alias("u"), F.col("shingles").alias("a")), "u")
-                 .join(sets.select(F.col("node").alias("v"), F.col("shingles").alias("b")), "v")
-                 .select("u", "v", both.alias("both"), (F.size("a") + F.size("b")).alias("total"))
-                 .where(F.col("both") * 100 >= (F.col("total") - F.col("both")) * round(threshold * 100))
-                 .select("u", "v"))
-        found = materialize(found)
-        if not found.isEmpty():
-            links = found if links is None else links.union(labels.select(F.col("node").alias("u"),
-                                                                          F.col("component").alias("v"))).union(found)
-            labels = connected_components(links)
-            links = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        left = compared.where("node <> lo and node <> hi").select("band", "node")
-        open_rows = materialize(left.join(labels, "node", "left")
-                                .select("band", "node", F.coalesce("component", "node").alias("component")))
+        texts.join(nodes.join(met, "node").select("node", F.col("least_id").alias("id")).hint("shuffle_hash"), "id")
+        .select("node", "text").mapInArrow(_sets(shingle), "node long, shingles array<long>")
+        .dropDuplicates(["node"]))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("a", "b")).alias("both")
+        return (pairs.join(sets.select(F.col("node").alias("u"), F.col("shingles").alias("a")), "u")
+                .join(sets.select(F.col("node").alias("v"), F.col("shingles").alias("b")), "v")
+                .select("u", "v", both, (F.size("a") + F.size("b")).alias("total"))
+                .where(F.col("both") * 100 >= (F.col("total") - F.col("both")) * round(threshold * 100))
+                .select("u", "v"))
+
+    hubs = (members.select("node", F.explode(F.array("lo", "hi")).alias("hub")).where("node <> hub")
+            .select(F.least("hub", "node").alias("u"), F.greatest("hub", "node").alias("v")).distinct())
+    for end in ("u", "v"):
+        hubs = hubs.join(sketched.select(F.col("node").alias(end), F.struct("n", "signature").alias(f"s{end}")), end)
+    hubs = hubs.where(F.least("su.n", "sv.n") >= threshold * F.greatest("su.n", "sv.n"))
+    labels = connected_components(confirmed(
+        hubs.select("u", "v", F.col("su.signature").alias("a"), F.col("sv.signature").alias("b"))
+        .mapInArrow(_similar_signature(threshold), "u long, v long")))
+    for spanning in (True, False):
+        pairs = (_blocks(members.select("band", "node"), labels, sketched).groupBy("band", "i", "j")
+                 .applyInArrow(_compare_block(threshold, spanning), "u long, v long").distinct())
+        labels = connected_components(
+            labels.select(F.col("node").alias("u"), F.col("component").alias("v")).union(confirmed(pairs)))
 
     groups = (nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
