@@ -101,7 +101,9 @@ def _similar_signature(threshold: float):
 
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The share of equal signature bytes of every row of ``a`` with every row of ``b``."""
-    return np.array([(b == row).mean(axis=1) for row in a], np.float32).reshape(len(a), len(b))
+    across = np.ascontiguousarray(b.T)
+    equal = [np.add.reduce((across == row[:, None]).view(np.uint8), axis=0, dtype=np.uint8) for row in a]
+    return np.array(equal, np.float32).reshape(len(a), len(b)) / (BANDS * ROWS)
 
 
 def _compare_block(threshold: float, spanning: bool):
