@@ -18,7 +18,7 @@ from gamelens.functions import jsonx as J
 from gamelens.functions.numeric import js_round
 from gamelens.operators import players as PL
 from gamelens.operators import tournaments as TR
-from gamelens.operators.common import history_slice, latest_per_key, prefer_source, top_n_per_key
+from gamelens.operators.common import latest_per_key, prefer_source, top_n_per_key
 from gamelens.session import materialize
 
 # Stat providers by base action, in order of preference when merging.
@@ -226,7 +226,7 @@ def _priority(category: str, rt: Column, track: Column) -> Column:
 
 def season_label(track: Column) -> Column:
     num = F.regexp_extract(track, r"(\d+)", 1)
-    n = F.when(num != "", num.cast("long"))
+    n = F.when(num != "", num.try_cast("long"))
     cleaned = F.trim(F.regexp_replace(F.regexp_replace(F.regexp_replace(
         track, r"(?i)ranked[-_]?br[-_]?", ""), r"(?i)combined", ""), r"(?i)blastberry", "Reload "))
     return (F.when(F.lower(track) == CURRENT_TRACK, F.lit("Actual"))
@@ -287,13 +287,13 @@ def ranked_history(snapshots: DataFrame) -> DataFrame:
         F.coalesce("ranking_type", F.lit("")).alias("ranking_type"), updated.alias("last_updated_at"),
         F.col("current_name").alias("current_rank"), highest.alias("highest_rank"),
         F.coalesce(_nz(J.vnum(m, "$.promotionProgress")), F.lit(0.0)).alias("progress"),
-        J.vnum(m, "$.currentPlayerRanking").cast("long").alias("global_ranking"),
+        J.vnum(m, "$.currentPlayerRanking").try_cast("long").alias("global_ranking"),
         rank_value(F.col("current_name")).alias("rank_value"),
         rank_value(highest).alias("highest_rank_value"),
         rank_score(F.col("current_name"), first_progress).alias("rank_score"),
         rank_score(highest, high_progress).alias("highest_rank_score"),
         (F.lower("track_id") == CURRENT_TRACK).alias("_cur"),
-        F.when(num != "", num.cast("long")).alias("_num"), upd_num.alias("_upd"), "captured_at")
+        F.when(num != "", num.try_cast("long")).alias("_num"), upd_num.alias("_upd"), "captured_at")
     # A payload lists a bounded number of tracks, so this window is small per account.
     w = Window.partitionBy("account_id", "category").orderBy(
         "_cur", F.asc_nulls_last("_num"), "_upd", "track_id")
@@ -308,48 +308,37 @@ def rank_forecast(history: DataFrame, category: str = "br") -> DataFrame:
     absolute residual of the line.  Means are rounded to 2 decimals.  One
     season carries forward with low confidence.
     """
-    h = history.where(F.col("category") == category)
-    value = F.coalesce(_nz(F.col("highest_rank_score")), _nz(F.col("rank_score")),
-                       _nz(F.col("highest_rank_value").cast("double")),
-                       _nz(F.col("rank_value").cast("double")), F.lit(0.0))
-    per = h.groupBy("account_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("seq"), value.alias("v")))).alias("_pts"),
-        F.count(F.lit(1)).alias("seasons"))
-    vals = F.transform(F.filter("_pts", lambda p: p["v"] > 0), lambda p: p["v"])
-    n = F.size(vals)
-    xs = F.sequence(F.lit(0), n - 1)
-    sx = F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
-    sy = F.aggregate(vals, F.lit(0.0), lambda a, y: a + y)
-    sxy = F.aggregate(F.transform(vals, lambda y, i: y * i), F.lit(0.0), lambda a, t: a + t)
-    sx2 = F.aggregate(xs, F.lit(0.0), lambda a, x: a + x * x)
-    d = n * sx2 - sx * sx
-    slope = F.when(d == 0, F.lit(0.0)).otherwise((n * sxy - sx * sy) / d)
-    last = F.try_element_at(vals, F.lit(-1))
-    start = F.greatest(F.lit(1), n - 4)
-    recent = F.transform(F.slice(vals, start + 1, F.lit(4)),
-                         lambda y, i: y - F.try_element_at(vals, start + i))
-    recent_mean = js_round(F.aggregate(recent, F.lit(0.0), lambda a, t: a + t) / F.size(recent), 2)
-    blended = slope * 0.65 + recent_mean * 0.35
-    nxt = F.greatest(F.lit(1.0), F.least(F.lit(18.0), last + blended))
-    mean_x = js_round(sx / n, 2)
-    mean_y = js_round(sy / n, 2)
-    intercept = mean_y - slope * mean_x
-    resid = F.transform(vals, lambda y, i: F.abs(y - (slope * i + intercept)))
-    mean_err = js_round(F.aggregate(resid, F.lit(0.0), lambda a, t: a + t) / n, 2)
-    conf = (F.when((n >= 4) & (mean_err < 0.75), "alta").when((n >= 3) & (mean_err < 1.5), "media")
-            .otherwise("baja"))
-    single = F.try_element_at(F.transform("_pts", lambda p: p["v"]), F.lit(1))
-    one = (F.col("seasons") == 1) & (single > 0)
-    proj = (F.when(n >= 2, nxt)
-            .when(one, F.greatest(F.lit(1.0), F.least(F.lit(18.0), single))))
-    direction = (F.when(n < 2, F.when(one, "hold").otherwise("insufficient"))
-                 .when(blended > 0.35, "rising").when(blended < -0.35, "falling").otherwise("stable"))
-    return per.select(
-        "account_id", n.alias("ranked_seasons"),
-        F.when(n >= 2, slope).alias("slope"), F.when(n >= 2, blended).alias("blended_slope"),
-        F.when(n >= 2, last).when(one, single).alias("last_score"),
-        proj.alias("predicted_score"), score_to_rank_name(proj).alias("predicted_rank"),
-        F.when(n >= 2, conf).otherwise("baja").alias("confidence"), direction.alias("direction"))
+    score = F.coalesce(*[F.when(F.col(c) != 0, F.col(c).cast("double")) for c in
+                         ("highest_rank_score", "rank_score", "highest_rank_value", "rank_value")])
+    seasons = history.where(F.col("category") == category).select("account_id", "seq", score.alias("score"))
+    account = Window.partitionBy("account_id")
+    in_order = account.orderBy("seq")
+    line = (seasons.where("score > 0")
+            .select("account_id", "score", (F.row_number().over(in_order) - 1).alias("x"),
+                    (F.col("score") - F.lag("score").over(in_order)).alias("change"))
+            .select("*", F.count("*").over(account).alias("n"), F.regr_slope("score", "x").over(account).alias("slope"),
+                    js_round(F.avg("score").over(account), 2).alias("mid_score"),
+                    js_round(F.avg("x").over(account), 2).alias("mid_x")))
+    off_line = F.abs(F.col("score") - F.col("mid_score") - F.col("slope") * (F.col("x") - F.col("mid_x")))
+    fitted = line.groupBy("account_id").agg(
+        F.count("*").cast("int").alias("ranked_seasons"), F.max("slope").alias("slope"),
+        F.max_by("score", "x").alias("last_score"), js_round(F.avg(off_line), 2).alias("error"),
+        js_round(F.avg(F.when(F.col("x") >= F.col("n") - 4, F.col("change"))), 2).alias("recent"))
+    moving, single = F.col("ranked_seasons") >= 2, (F.col("seasons") == 1) & (F.col("ranked_seasons") == 1)
+    blended = F.when(moving, 0.65 * F.col("slope") + 0.35 * F.col("recent"))
+    predicted = F.when(moving | single, F.greatest(F.lit(1.0), F.least(
+        F.lit(18.0), F.col("last_score") + F.coalesce(blended, F.lit(0.0)))))
+    return (seasons.groupBy("account_id").agg(F.count("*").alias("seasons")).join(fitted, "account_id", "left")
+            .fillna(0, ["ranked_seasons"])
+            .select("account_id", "ranked_seasons", F.when(moving, F.col("slope")).alias("slope"),
+                    blended.alias("blended_slope"),
+                    F.when(moving | single, F.col("last_score")).alias("last_score"),
+                    predicted.alias("predicted_score"), score_to_rank_name(predicted).alias("predicted_rank"),
+                    F.when((F.col("ranked_seasons") >= 4) & (F.col("error") < 0.75), "alta")
+                    .when((F.col("ranked_seasons") >= 3) & (F.col("error") < 1.5), "media")
+                    .otherwise("baja").alias("confidence"),
+                    F.when(single, "hold").when(~moving, "insufficient").when(blended > 0.35, "rising")
+                    .when(blended < -0.35, "falling").otherwise("stable").alias("direction")))
 
 
 # ---------------------------------------------------------------------------
@@ -485,16 +474,15 @@ def _long(df: DataFrame, section: str, period: Column, metrics: list[str],
         "account_id", "section", "metric", "period", "value", "text")
 
 
-def player_report(snapshots: DataFrame, placements: DataFrame, api_calls: DataFrame,
-                  max_snapshots: int = 200, max_placements: int = 30) -> DataFrame:
+def player_report(snapshots: DataFrame, placements: DataFrame, api_calls: DataFrame) -> DataFrame:
     """One long table per account: everything the player analysis shows.
 
     Sections: ``mode`` (kd, win rate and matches per mode and time frame),
-    ``rank_br`` and ``rank_reload`` (per season track), ``snapshot`` (the
-    oldest ``max_snapshots`` kd and win-rate points with deltas), ``season``
+    ``rank_br`` and ``rank_reload`` (per season track), ``snapshot`` (all
+    kd and win-rate points with deltas), ``season``
     (per past season with deltas; the first copy of a (metric, season) wins),
-    ``tier``, ``tournament`` (profile), ``placement`` (newest
-    ``max_placements``), ``forecast`` (season, snapshot and rank forecasts)
+    ``tier``, ``tournament`` (profile), ``placement`` (all
+    windows played), ``forecast`` (season, snapshot and rank forecasts)
     and ``trend`` (the snapshot trend as text).
     """
     parts = []
@@ -510,7 +498,7 @@ def player_report(snapshots: DataFrame, placements: DataFrame, api_calls: DataFr
         parts.append(_long(hist.where(F.col("category") == cat), f"rank_{cat}", F.col("season_label"),
                            ["rank_value", "rank_score", "highest_rank_score", "global_ranking"],
                            F.col("current_rank")))
-    snaps = PL.snapshot_deltas(snapshots).where(F.col("seq") <= max_snapshots)
+    snaps = PL.snapshot_deltas(snapshots)
     parts.append(_long(snaps, "snapshot", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"),
                        ["kd", "win_rate", "kd_delta", "win_rate_delta"]))
     seasons = PL.season_deltas(snapshots).withColumn(
@@ -524,14 +512,13 @@ def player_report(snapshots: DataFrame, placements: DataFrame, api_calls: DataFr
     parts.append(_long(profile, "tournament", F.lit(None),
                        ["events", "best_placement", "avg_placement", "top_10", "top_25", "top_100",
                         "top_500", "top_1000", "avg_points", "profile_score"]))
-    recent = history_slice(current, ["account_id"], ["captured_at", "event_window_id"], max_placements)
-    parts.append(_long(recent, "placement", F.col("event_window_id"),
+    parts.append(_long(current, "placement", F.col("event_window_id"),
                        ["placement", "points", "eliminations"], F.col("event_id")))
     sf = PL.season_forecast(snapshots)
     parts.append(_long(sf.withColumnRenamed("predicted_kd", "next_kd")
                        .withColumnRenamed("predicted_win_rate", "next_win_rate"),
                        "forecast", F.lit("next_season"), ["next_kd", "next_win_rate"]))
-    snap_fc = PL.snapshot_forecast(snapshots, max_snapshots)
+    snap_fc = PL.snapshot_forecast(snapshots)
     parts.append(_long(snap_fc, "forecast", F.lit("next_snapshot"), ["next_kd", "next_win_rate"]))
     rf = rank_forecast(hist)
     parts.append(_long(rf, "forecast", F.lit("next_rank"), ["predicted_score"],

@@ -3,9 +3,7 @@
 * One model (``kmeans_global``): the centroids, k x starts vectors, stay on
   the driver as in MLlib; every iteration is one pass in which each
   partition returns only its per-(start, cluster) sums.
-* Per-group models, small groups (``kmeans_local``): one pandas task per
-  group, used only for groups below a size bound.
-* Per-group models, large groups (``kmeans_grouped``): each Lloyd iteration
+* Per-group models (``kmeans_grouped``): each Lloyd iteration
   is one Spark job; every point meets the packed centroid list of its group,
   and new centroids are partial-then-final averages per (group, start,
   cluster), so a group with a third of all points is split across all map
@@ -24,6 +22,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from gamelens.session import shared_dir
 
 
+#: Iterations after which a fit stops even if centroids still move.
+MAX_ITERATIONS = 50
+
+
 def _sqdist(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0),
                        lambda acc, t: acc + t)
@@ -76,7 +78,7 @@ def _assign_numpy(x, cents):
 
 
 def kmeans_global(points: DataFrame, id_col: str, feature_cols: Sequence[str], k: int = 3,
-                  n_starts: int = 10, seed: int = 42, max_iter: int = 50,
+                  n_starts: int = 10, seed: int = 42, max_iter: int = MAX_ITERATIONS,
                   tol: float = 1e-4) -> tuple[DataFrame, DataFrame]:
     """One k-means over all points with ``n_starts`` starts.
 
@@ -96,8 +98,8 @@ def kmeans_global(points: DataFrame, id_col: str, feature_cols: Sequence[str], k
     cand = pts.select("_id", *fcols, F.explode(F.sequence(F.lit(0), F.lit(n_starts - 1))).alias("_s"))
     cand = cand.withColumn("_h", F.xxhash64(F.col("_id").cast("string"), F.col("_s"), F.lit(seed)))
     w = Window.partitionBy("_s").orderBy("_h", "_id")
-    init = (cand.withColumn("_c", (F.row_number().over(w) - 1).cast("int")).where(F.col("_c") < k)
-            .select("_s", "_c", *fcols).collect())
+    init = (cand.withColumn("_c", (F.row_number().over(w)).cast("int")).where(F.col("_c") <= k)
+            .select("_s", (F.col("_c") - 1).alias("_c"), *fcols).collect())
     cents = np.zeros((n_starts, k, dim))
     for r in init:
         cents[r["_s"], r["_c"]] = [r[c] for c in fcols]
@@ -156,7 +158,7 @@ def kmeans_global(points: DataFrame, id_col: str, feature_cols: Sequence[str], k
 
 def kmeans_grouped(points: DataFrame, group_cols: Sequence[str], id_col: str,
                    feature_cols: Sequence[str], k: int = 3, n_starts: int = 10, seed: int = 42,
-                   max_iter: int = 30, tol: float = 1e-4) -> tuple[DataFrame, DataFrame]:
+                   max_iter: int = MAX_ITERATIONS, tol: float = 1e-4) -> tuple[DataFrame, DataFrame]:
     """Fit k-means per group with ``n_starts`` starts; keep the lowest-cost start.
 
     Returns ``(assignments, centroids)``: each point's ``cluster`` (0..k-1)
@@ -174,9 +176,9 @@ def kmeans_grouped(points: DataFrame, group_cols: Sequence[str], id_col: str,
     cand = pts.select(*g, "_id", "_x", F.explode(F.sequence(F.lit(0), F.lit(n_starts - 1))).alias("_s"))
     cand = cand.withColumn("_h", F.xxhash64(F.col("_id").cast("string"), F.col("_s"), F.lit(seed)))
     w = Window.partitionBy(*g, "_s").orderBy("_h", "_id")
-    cents = (cand.withColumn("_c", (F.row_number().over(w) - 1).cast("int"))
-             .where(F.col("_c") < k)
-             .select(*g, F.col("_s").cast("int").alias("_s"), "_c", F.col("_x").alias("_cent"))
+    cents = (cand.withColumn("_c", F.row_number().over(w).cast("int"))
+             .where(F.col("_c") <= k)
+             .select(*g, F.col("_s").cast("int").alias("_s"), (F.col("_c") - 1).alias("_c"), F.col("_x").alias("_cent"))
              .checkpoint())
 
     def assign(cents_df: DataFrame) -> DataFrame:
@@ -222,89 +224,15 @@ def kmeans_grouped(points: DataFrame, group_cols: Sequence[str], id_col: str,
     return assignments, centroids
 
 
-def _kmeans_numpy(x, k: int, n_starts: int, seed: int, max_iter: int, tol: float):
-    """Multi-start Lloyd with k-means++ seeding on one small matrix."""
-    import numpy as np
-
-    n = len(x)
-    k_eff = min(k, n)
-    best = None
-    for s in range(n_starts):
-        rng = np.random.default_rng(seed + s)
-        centers = [x[rng.integers(n)]]
-        for _ in range(1, k_eff):
-            d2 = ((x[:, None, :] - np.array(centers)[None]) ** 2).sum(-1).min(axis=1)
-            total = d2.sum()
-            idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-            centers.append(x[idx])
-        c = np.array(centers, dtype=float)
-        for _ in range(max_iter):
-            lab = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(axis=1)
-            new = c.copy()
-            for j in range(k_eff):
-                members = lab == j
-                if members.any():
-                    new[j] = x[members].mean(axis=0)
-            shift = ((new - c) ** 2).sum()
-            c = new
-            if shift <= tol:
-                break
-        d = ((x[:, None, :] - c[None]) ** 2).sum(-1)
-        lab = d.argmin(axis=1)
-        dist = d[np.arange(n), lab]
-        inertia = dist.sum()
-        if best is None or inertia < best[0]:
-            best = (inertia, lab, dist)
-    return best[1], best[2]
-
-
-def kmeans_local(points: DataFrame, group_cols: Sequence[str], id_col: str,
-                 feature_cols: Sequence[str], k: int = 3, n_starts: int = 10, seed: int = 42,
-                 max_iter: int = 300, tol: float = 1e-4) -> DataFrame:
-    """k-means per group inside one task per group (``applyInPandas``).
-
-    Only for groups whose size is known to be bounded; ``kmeans`` routes
-    larger groups to the distributed path.
-    """
-    import pandas as pd
-
-    keys = list(group_cols)
-    fields = [points.schema[c] for c in keys] + [points.schema[id_col]]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    schema += ", cluster int, sq_distance double"
-    feats = list(feature_cols)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(id_col, kind="stable").reset_index(drop=True)
-        x = pdf[feats].to_numpy(dtype=float)
-        lab, dist = _kmeans_numpy(x, k, n_starts, seed, max_iter, tol)
-        out = pdf[keys + [id_col]].copy()
-        out["cluster"] = lab.astype("int32")
-        out["sq_distance"] = dist.astype(float)
-        return out
-
-    return points.select(*keys, id_col, *feats).groupBy(*keys).applyInPandas(fit, schema)
-
-
 def kmeans(points: DataFrame, group_cols: Sequence[str], id_col: str, feature_cols: Sequence[str],
-           k: int = 3, n_starts: int = 10, seed: int = 42, max_local_rows: int = 200_000) -> DataFrame:
+           k: int = 3, n_starts: int = 10, seed: int = 42) -> DataFrame:
     """Assign every point to a cluster of its group's best k-means fit.
 
     One model for all points (no group columns) keeps the centroids on the
-    driver.  Per-group models run in one pandas task per group when the
-    group has at most ``max_local_rows`` points, and as distributed Lloyd
-    iterations otherwise, so a hot group never has to fit in one task.
+    driver.  Per-group models are fitted together by distributed iterations,
+    whatever the size of a group.
     """
-    if not group_cols:
-        assignments, _ = kmeans_global(points, id_col, feature_cols, k, n_starts, seed)
-        return assignments
-    keys = list(group_cols)
-    sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    big = sizes.where(F.col("_n") > max_local_rows).select(*keys)
-    small = points.join(big, keys, "left_anti")
-    local = kmeans_local(small, keys, id_col, feature_cols, k, n_starts, seed)
-    if big.limit(1).count() == 0:
-        return local
-    large = points.join(big, keys, "left_semi")
-    dist, _ = kmeans_grouped(large, keys, id_col, feature_cols, k, n_starts, seed)
-    return local.unionByName(dist)
+    fit = kmeans_grouped if group_cols else kmeans_global
+    args = (list(group_cols),) if group_cols else ()
+    assignments, _ = fit(points, *args, id_col, feature_cols, k, n_starts, seed)
+    return assignments

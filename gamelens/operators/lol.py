@@ -66,16 +66,16 @@ def _num0(p: Column, field: str) -> Column:
 
 def _participant_fields(p: Column) -> list[Column]:
     return [
-        _num(p["championId"]).cast("long").alias("champion_id"),
+        _num(p["championId"]).try_cast("long").alias("champion_id"),
         p["championName"].alias("champion_name"),
         F.coalesce(J.first_nonblank(p["teamPosition"], p["individualPosition"]),
                    F.lit("UNKNOWN")).alias("role"),
         F.coalesce(F.lower(p["win"]) == "true", F.lit(False)).alias("win"),
-        _num0(p, "kills").cast("int").alias("kills"),
-        _num0(p, "deaths").cast("int").alias("deaths"),
-        _num0(p, "assists").cast("int").alias("assists"),
-        _num0(p, "goldEarned").cast("int").alias("gold"),
-        (_num0(p, "totalMinionsKilled") + _num0(p, "neutralMinionsKilled")).cast("int").alias("cs"),
+        _num0(p, "kills").try_cast("int").alias("kills"),
+        _num0(p, "deaths").try_cast("int").alias("deaths"),
+        _num0(p, "assists").try_cast("int").alias("assists"),
+        _num0(p, "goldEarned").try_cast("int").alias("gold"),
+        (_num0(p, "totalMinionsKilled") + _num0(p, "neutralMinionsKilled")).try_cast("int").alias("cs"),
     ]
 
 
@@ -96,9 +96,9 @@ def lol_match_features(matches: DataFrame) -> DataFrame:
     with_p = _parsed_matches(matches, lambda a, b: a == b)
     return with_p.select(
         "match_id", "puuid", *_participant_fields(F.col("_p")),
-        F.coalesce(_num(F.col("_info.gameDuration")).cast("int"), F.col("game_duration"))
+        F.coalesce(_num(F.col("_info.gameDuration")).try_cast("int"), F.col("game_duration"))
          .alias("duration_s"),
-        F.coalesce(_num(F.col("_info.queueId")).cast("int"), F.col("queue_id")).alias("queue_id"),
+        F.coalesce(_num(F.col("_info.queueId")).try_cast("int"), F.col("queue_id")).alias("queue_id"),
         "game_creation")
 
 
@@ -166,9 +166,9 @@ def lol_ranked_queues(snapshots: DataFrame) -> DataFrame:
     for q, pre in (("_s", "solo"), ("_f", "flex")):
         out += [J.vstr(q, "$.tier").alias(f"{pre}_tier"),
                 J.vstr(q, "$.rank").alias(f"{pre}_division"),
-                J.vnum(q, "$.leaguePoints").cast("int").alias(f"{pre}_points"),
-                J.vnum(q, "$.wins").cast("int").alias(f"{pre}_wins"),
-                J.vnum(q, "$.losses").cast("int").alias(f"{pre}_losses")]
+                J.vnum(q, "$.leaguePoints").try_cast("int").alias(f"{pre}_points"),
+                J.vnum(q, "$.wins").try_cast("int").alias(f"{pre}_wins"),
+                J.vnum(q, "$.losses").try_cast("int").alias(f"{pre}_losses")]
     return s.select(*out)
 
 
@@ -360,9 +360,9 @@ def lol_mastery(snapshots: DataFrame, champions: DataFrame, n: int = 8) -> DataF
     arr = J.varray(F.try_parse_json("mastery_data"), "$")
     rows = prof.select("puuid", F.posexplode(F.slice(arr, 1, n)).alias("p", "m")).select(
         "puuid", (F.col("p") + 1).cast("int").alias("position"),
-        J.vnum("m", "$.championId").cast("long").alias("champion_key"),
-        J.vnum("m", "$.championLevel").cast("int").alias("champion_level"),
-        J.vnum("m", "$.championPoints").cast("long").alias("champion_points"))
+        J.vnum("m", "$.championId").try_cast("long").alias("champion_key"),
+        J.vnum("m", "$.championLevel").try_cast("int").alias("champion_level"),
+        J.vnum("m", "$.championPoints").try_cast("long").alias("champion_points"))
     cat = F.broadcast(champions.select("champion_key", "champion_id", "name"))
     return rows.join(cat, "champion_key", "left").select(
         "puuid", "position", "champion_key", "champion_id", "name", "champion_level",
@@ -386,12 +386,12 @@ def lol_recent_matches(matches: DataFrame, champions: DataFrame) -> DataFrame:
     with_p = _parsed_matches(matches, lambda a, b: F.lower(a) == F.lower(b))
     rows = with_p.select(
         "match_id", "puuid", "game_creation",
-        _num(F.col("_p.championId")).cast("long").alias("champion_key"),
+        _num(F.col("_p.championId")).try_cast("long").alias("champion_key"),
         F.col("_p.championName").alias("_pname"),
         F.coalesce(F.lower(F.col("_p.win")) == "true", F.lit(False)).alias("win"),
-        _num0(F.col("_p"), "kills").cast("int").alias("kills"),
-        _num0(F.col("_p"), "deaths").cast("int").alias("deaths"),
-        _num0(F.col("_p"), "assists").cast("int").alias("assists"))
+        _num0(F.col("_p"), "kills").try_cast("int").alias("kills"),
+        _num0(F.col("_p"), "deaths").try_cast("int").alias("deaths"),
+        _num0(F.col("_p"), "assists").try_cast("int").alias("assists"))
     # The champion catalog is a fixed list of about 160 rows.
     cat = F.broadcast(champions.select("champion_key", F.col("name").alias("_cname")))
     j = rows.join(cat, "champion_key", "left")

@@ -41,10 +41,35 @@ def parsed_stats(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("_s", J.parse_object(F.col("stats")))
 
 
+def current_rank(captures: DataFrame) -> DataFrame:
+    """Each account's rank from its latest capture, with a display label.
+
+    Of the modes with a division, combined battle royale comes first, then
+    single battle royale, combined and single zero build, then any other.
+    """
+    order = ("ranked-br-combined", "ranked-br", "ranked-zb-combined", "ranked-zb")
+    latest = captures.groupBy("account_id").agg(
+        F.max_by(F.struct("modes", "captured_at"), F.struct("captured_at", "capture_id")).alias("c"))
+    place = F.transform("c.modes", lambda m, i: F.struct(
+        F.when(F.coalesce(F.trim(m["current_division"]), F.lit("")) == "", len(order) + 1)
+        .otherwise(F.coalesce(*[F.when(m["ranking_type"] == t, k) for k, t in enumerate(order)], F.lit(len(order))))
+        .alias("k"), i.alias("i")))
+    best = latest.select("account_id", "c.captured_at", F.array_min(place).alias("b"), "c.modes").withColumn(
+        "m", F.try_element_at("modes", (F.col("b.i") + 1)))
+    division, progress = F.col("m.current_division"), F.col("m.promotion_progress")
+    label = (F.when(F.coalesce(F.trim(division), F.lit("")) == "", "sin rank")
+             .when((F.lower(F.trim(division)) == "unreal") & F.col("m.current_player_ranking").isNotNull(),
+                   F.concat(F.lit("unreal #"), F.col("m.current_player_ranking")))
+             .when(progress == F.floor(progress), F.concat(division, F.lit(" ("), F.floor(progress), F.lit("%)")))
+             .otherwise(division))
+    return best.select("account_id", "m.ranking_type", "m.ranking_track_id", "m.current_division", "m.highest_division",
+                       "m.promotion_progress", "m.current_player_ranking", label.alias("label"), "captured_at")
+
+
 def extract_player_snapshots(api_calls: DataFrame) -> DataFrame:
     """Player snapshot rows from successful stats and rank calls."""
     calls = api_calls.where(F.col("action").isin(SNAPSHOT_ACTIONS) & (F.col("response_status") == 200))
-    body = J.parse_object(F.col("response_body"))
+    body = J.parse_object(F.col("response_body"), unwrap_string=False)
     params = F.try_parse_json("parameters")
     c = J.evaluate_once(calls, ["id", "action", "created_at"], _b=body, _p=params).where(
         F.col("_b").isNotNull())
@@ -95,7 +120,7 @@ def season_series(snapshots: DataFrame) -> DataFrame:
         J.vstr(e, "$.seasonName").alias("season_name"),
         _n0(e, "$.stats.kd").alias("kd"),
         _n0(e, "$.stats.winRate").alias("win_rate"),
-        _n0(e, "$.stats.matches").cast("long").alias("matches")))
+        _n0(e, "$.stats.matches").try_cast("long").alias("matches")))
     with_prev = F.transform(per, lambda e, i: F.struct(
         e.alias("cur"), F.when(i > 0, per[i - 1]).alias("prev"),
         (F.size(per) - 1 == i).alias("is_last")))
@@ -242,7 +267,7 @@ def changed_snapshots(snapshots: DataFrame) -> DataFrame:
     s = parsed_stats(snapshots.where(F.col("account_id").isNotNull()))
     pts = s.select(
         "account_id", "captured_at", F.coalesce("stats", F.lit("")).alias("_order"),
-        _n0("_s", "$.stats.totalMatches").cast("long").alias("matches"),
+        _n0("_s", "$.stats.totalMatches").try_cast("long").alias("matches"),
         _n0("_s", "$.stats.kd").alias("kd"), _n0("_s", "$.stats.winRate").alias("win_rate"))
     seq = with_previous(pts, ["account_id"], ["captured_at", "_order"], ["matches"])
     return (seq.where((F.col("seq") == 1) | (F.col("matches") != F.col("prev_matches")))
@@ -267,8 +292,8 @@ def export_player_snapshots(snapshots: DataFrame, n: int = 100) -> DataFrame:
     mode = _first_mode(r)
     return top.select(
         "account_id", "display_name", "platform", pick("kd").alias("kd"),
-        pick("winRate").alias("win_rate"), pick("totalMatches").cast("long").alias("matches"),
-        pick("kills").cast("long").alias("kills"), division_text(mode).alias("rank"),
+        pick("winRate").alias("win_rate"), pick("totalMatches").try_cast("long").alias("matches"),
+        pick("kills").try_cast("long").alias("kills"), division_text(mode).alias("rank"),
         J.vnum(mode, "$.promotionProgress").alias("progress"), "captured_at")
 
 

@@ -53,7 +53,7 @@ def appearance_blocks(appearances: DataFrame) -> DataFrame:
 
     Rows are numbered per item by (shop_date, source); rows sharing
     ``shop_date - n`` form one block, so a day repeated by a second source
-    opens a new block.
+    opens a new block.  Blocks are ordered by their start, then by their end.
     """
     w = Window.partitionBy("cosmetic_id").orderBy("shop_date", "source")
     numbered = appearances.select(
@@ -63,7 +63,7 @@ def appearance_blocks(appearances: DataFrame) -> DataFrame:
         F.min("shop_date").alias("block_start"),
         F.max("shop_date").alias("block_end"),
         F.count(F.lit(1)).cast("int").alias("block_length"))
-    wb = Window.partitionBy("cosmetic_id").orderBy("block_start", "_grp")
+    wb = Window.partitionBy("cosmetic_id").orderBy("block_start", "block_end", "_grp")
     return blocks.select(
         "cosmetic_id",
         F.row_number().over(wb).cast("int").alias("block_index"),
@@ -220,8 +220,8 @@ def shop_totals(api_calls: DataFrame) -> DataFrame:
         "id", F.to_date("created_at").alias("shop_date"), elems.alias("_e"), "created_at"
     ).select(
         "id", "shop_date", F.size("_e").cast("int").alias("items_count"),
-        _sum_field(F.col("_e"), "price").cast("long").alias("items_vbucks_total"),
-        _sum_field(F.col("_e"), "finalPrice").cast("long").alias("final_price_total"),
+        _sum_field(F.col("_e"), "price").try_cast("long").alias("items_vbucks_total"),
+        _sum_field(F.col("_e"), "finalPrice").try_cast("long").alias("final_price_total"),
         F.col("created_at").alias("captured_at"))
 
 
@@ -244,8 +244,8 @@ def explode_shop_appearances(api_calls: DataFrame) -> DataFrame:
         J.vstr("item", "$.id").alias("cosmetic_id"), "shop_date", "source",
         F.struct(
             J.vstr("e", "$.offerId").alias("offer_id"),
-            J.vnum("e", "$.regularPrice").cast("int").alias("regular_price"),
-            J.vnum("e", "$.finalPrice").cast("int").alias("final_price"),
+            J.vnum("e", "$.regularPrice").try_cast("int").alias("regular_price"),
+            J.vnum("e", "$.finalPrice").try_cast("int").alias("final_price"),
             F.try_to_timestamp(J.vstr("e", "$.inDate")).alias("in_date"),
             F.try_to_timestamp(J.vstr("e", "$.outDate")).alias("out_date"),
             J.vbool("e", "$.giftable").alias("giftable"),

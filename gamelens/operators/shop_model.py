@@ -19,7 +19,7 @@ MODEL_NAME = "random_forest_shop_gap"
 MIN_TRAINING_ROWS = 20
 
 
-def shop_gap_pipeline(num_trees: int = 200, seed: int = 42, max_depth: int = 10) -> Pipeline:
+def shop_gap_pipeline(num_trees: int = 200, seed: int = 42, max_depth: int = 30) -> Pipeline:
     """Index and one-hot the catalog attributes (unseen values ignored) and
     regress the gap on them plus the appearance index."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
@@ -38,7 +38,7 @@ def shop_gap_pipeline(num_trees: int = 200, seed: int = 42, max_depth: int = 10)
 
 
 def train_shop_gap_model(training: DataFrame, num_trees: int = 200, seed: int = 42,
-                         max_depth: int = 10) -> PipelineModel | None:
+                         max_depth: int = 30) -> PipelineModel | None:
     """Fit the forest; ``None`` when there are fewer than 20 training rows."""
     rows = training.select(
         F.col("appearance_index").cast("double").alias("appearance_index"),

@@ -264,7 +264,7 @@ def outbox_payload(c: dict[str, Column], truncated: Column) -> Column:
         c["endpoint_url"].alias("endpointUrl"),
         body.alias("responseBody"),
         truncated.alias("responseBodyTruncated"),
-        F.date_format(c["created_at"], "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("timestamp"),
+        F.date_format(c["created_at"], "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
     ), {"ignoreNullFields": "false"})
 
 
@@ -323,6 +323,21 @@ def archive_responses(api_calls: DataFrame, archived: DataFrame | None = None) -
     return rows
 
 
+def build_call_log(api_calls: DataFrame) -> DataFrame:
+    """The call log with source, body size and client address derived from what was landed."""
+    url = F.coalesce("endpoint_url", F.lit(""))
+    source = (F.when(F.col("action").startswith("lol-"), "riot")
+              .when(F.col("action").isin("fortnite-replay-parse", "fortnite-replay-parse-cached"), "fortnite-replay-parser"))
+    for name in ("osirion", "tracker-gg", "fortnite-api"):
+        source = source.when(url.contains(name), name)
+    return api_calls.select(
+        "id", "action", source.otherwise("unknown").alias("api_source"),
+        F.when(F.col("source_ip") != "unknown", F.col("source_ip")).alias("source_ip"),
+        F.coalesce("user_agent", F.lit("unknown")).alias("user_agent"), "response_status",
+        F.coalesce(F.octet_length("response_body"), F.lit(0)).cast("long").alias("response_size"),
+        "duration_ms", "created_at")
+
+
 def export_api_calls(api_calls: DataFrame, n: int = 100) -> DataFrame:
     return (api_calls.orderBy(F.desc("created_at"), F.desc("id")).limit(n)
             .select("id", "action", "api_source", "response_status", "duration_ms",

@@ -48,8 +48,8 @@ def flatten_tournament_windows(tournaments: DataFrame) -> DataFrame:
         "event_id", wid.alias("event_window_id"), "name",
         F.try_to_timestamp(J.vstr("w", "$.beginTime")).alias("begin_time"),
         F.try_to_timestamp(J.vstr("w", "$.endTime")).alias("end_time"),
-        J.vnum("w", "$.round").cast("int").alias("round"),
-        J.vnum("w", "$.matchCap").cast("int").alias("match_cap"),
+        J.vnum("w", "$.round").try_cast("int").alias("round"),
+        J.vnum("w", "$.matchCap").try_cast("int").alias("match_cap"),
         F.when(F.col("w").isNotNull(),
                F.coalesce(J.nonblank(J.vstr(loc, "$.leaderboardEventId")), F.col("event_id")))
          .alias("leaderboard_event_id"),
@@ -155,7 +155,7 @@ def tournament_summary(current: DataFrame) -> DataFrame:
 def extract_placements(api_calls: DataFrame) -> DataFrame:
     """Placement rows from successful placement calls, one per (account, window)."""
     calls = api_calls.where(F.col("action").isin(PLACEMENT_ACTIONS) & (F.col("response_status") == 200))
-    body = J.parse_object(F.col("response_body"))
+    body = J.parse_object(F.col("response_body"), unwrap_string=False)
     params = F.try_parse_json("parameters")
     c = J.evaluate_once(calls, ["id", "created_at"], _b=body, _p=params).where(
         F.col("_b").isNotNull())
@@ -169,7 +169,7 @@ def extract_placements(api_calls: DataFrame) -> DataFrame:
                    J.vstr("_p", "$.accountId"), J.vstr("_p", "$.epicIds")).alias("account_id"),
         J.vstr("e", "$.eventId").alias("event_id"),
         J.vstr("e", "$.eventWindowId").alias("event_window_id"),
-        nonneg("$.placement").cast("int").alias("placement"),
+        nonneg("$.placement").try_cast("int").alias("placement"),
         nonneg("$.points").alias("points"), nonneg("$.eliminations").alias("eliminations"),
         F.col("created_at").alias("captured_at"), "id", "pos",
     ).where(J.nonblank(F.col("event_window_id")).isNotNull())

@@ -163,10 +163,10 @@ def export_lol_snapshots(snapshots: DataFrame, n: int = 100) -> DataFrame:
     return top.select(
         "puuid", "game_name", "tag_line", "platform", "summoner_level",
         J.vstr(r, "$.queueType").alias("queue_type"), J.vstr(r, "$.tier").alias("tier"),
-        J.vstr(r, "$.rank").alias("division"), J.vnum(r, "$.leaguePoints").cast("int").alias("league_points"),
-        J.vnum(r, "$.wins").cast("int").alias("wins"), J.vnum(r, "$.losses").cast("int").alias("losses"),
-        J.vnum(m, "$.championId").cast("long").alias("top_champion_key"),
-        J.vnum(m, "$.championPoints").cast("long").alias("top_champion_points"), "captured_at")
+        J.vstr(r, "$.rank").alias("division"), J.vnum(r, "$.leaguePoints").try_cast("int").alias("league_points"),
+        J.vnum(r, "$.wins").try_cast("int").alias("wins"), J.vnum(r, "$.losses").try_cast("int").alias("losses"),
+        J.vnum(m, "$.championId").try_cast("long").alias("top_champion_key"),
+        J.vnum(m, "$.championPoints").try_cast("long").alias("top_champion_points"), "captured_at")
 
 
 def mart_shop_predictions(cosmetics: DataFrame, features: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -178,25 +178,6 @@ def mart_shop_predictions(cosmetics: DataFrame, features: DataFrame, predictions
             .join(feats, "cosmetic_id", "left").join(latest, "cosmetic_id", "left"))
 
 
-def top_predictions(predictions: DataFrame, cosmetics: DataFrame, n: int = 20) -> DataFrame:
-    """Predictions by confidence (nulls first), with name and rarity."""
-    j = predictions.join(cosmetics.select("cosmetic_id", "name", "rarity"), "cosmetic_id")
-    return j.orderBy(F.desc_nulls_first("confidence_score"), F.asc("cosmetic_id")).limit(n)
-
-
-def upcoming_returns(mart: DataFrame, n: int = 10) -> DataFrame:
-    """Predicted items by confidence (nulls last), then the sooner date."""
-    return (mart.where(F.col("predicted_next_shop_date").isNotNull())
-            .orderBy(F.desc_nulls_last("confidence_score"), F.asc("predicted_next_shop_date"),
-                     F.asc("cosmetic_id")).limit(n))
-
-
-def export_predictions(predictions: DataFrame, cosmetics: DataFrame, n: int = 100) -> DataFrame:
-    """The newest predictions with catalog attributes."""
-    top = predictions.orderBy(F.desc("predicted_at"), F.asc("cosmetic_id")).limit(n)
-    return top.join(cosmetics.select("cosmetic_id", "name", "type", "rarity"), "cosmetic_id")
-
-
 def responses_as_of(requests: DataFrame, responses: DataFrame, allow_stale: bool = False) -> DataFrame:
     """As-of join: for each request the newest response of its key stored
     before the request time, labelled ``fresh`` (still valid), ``stale`` or
@@ -256,9 +237,17 @@ def validate_api_calls(api_calls: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header: non-null values quoted, inner quotes
     doubled, nulls left empty (the empty string is written as ``""``)."""
-    (df.write.mode("overwrite").option("header", "true").option("quote", '"')
-     .option("escape", '"').option("emptyValue", '""').option("nullValue", "")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").csv(path))
+    def cell(name: str, kind: str) -> Column:
+        text = (F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'") if kind == "timestamp"
+                else F.col(name).cast("string"))
+        return F.coalesce(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
+
+    header = ",".join(df.columns)
+    # Lines are complete, so the writer gets one column and a separator and quote that no text holds.
+    (df.select(F.concat_ws(",", *[cell(*c) for c in df.dtypes]).alias(header))
+     .write.mode("overwrite").option("header", "true").option("sep", "\u0001").option("quote", "\u0002")
+     .option("escape", "\u0002").option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:

@@ -61,10 +61,10 @@ b AS (
   FROM n GROUP BY cosmetic_id, grp),
 blocks AS (
   SELECT cosmetic_id,
-         CAST(row_number() OVER (PARTITION BY cosmetic_id ORDER BY block_start, grp) AS INTEGER)
+         CAST(row_number() OVER (PARTITION BY cosmetic_id ORDER BY block_start, block_end, grp) AS INTEGER)
            AS block_index,
          block_start, block_end, block_length,
-         CAST(block_start - lag(block_end) OVER (PARTITION BY cosmetic_id ORDER BY block_start, grp)
+         CAST(block_start - lag(block_end) OVER (PARTITION BY cosmetic_id ORDER BY block_start, block_end, grp)
               AS INTEGER) AS gap_days
   FROM b)
 """

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamelens.operators import telemetry as T
+from gamelens.operators.warehouse import export_csv
+from gamelens.session import new_run_dir
 from gamelens.sources.tables import read_table
 
 
@@ -255,8 +257,15 @@ SELECT id AS api_call_id, response_body, created_at FROM api_calls WHERE respons
 """
 
 
+def build_call_log(spark: SparkSession, base: str) -> DataFrame:
+    return T.build_call_log(_calls(spark, base))
+
+
 def export_api_calls(spark: SparkSession, base: str) -> DataFrame:
-    return T.export_api_calls(_calls(spark, base), 100)
+    """The exported rows; the CSV file lies in a new folder under the shared folder."""
+    rows = T.export_api_calls(_calls(spark, base), 100)
+    export_csv(rows, new_run_dir(spark, "export-api-calls"))
+    return rows
 
 
 EXPORT_API_CALLS_SQL = """

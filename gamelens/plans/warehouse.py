@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from gamelens.operators import lol as L
 from gamelens.operators import players as PL
 from gamelens.operators import shop as S
+from gamelens.operators.predictions import current_predictions
 from gamelens.operators import shop_model as SM
 from gamelens.operators import telemetry as T
 from gamelens.operators import tournaments as TR
@@ -207,29 +208,12 @@ FROM (SELECT * FROM lol_player_snapshots ORDER BY captured_at DESC, puuid LIMIT
 """
 
 
-def _predictions(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    apps, cat = _t(spark, base, "cosmetic_shop_appearances"), _t(spark, base, "cosmetics")
-    as_of = S.default_as_of(apps)
-    feats = S.cosmetic_features(cat, apps)
-    model = SM.train_shop_gap_model(S.shop_gap_training_rows(apps, cat))
-    if model is None:
-        preds = spark.createDataFrame([], "cosmetic_id string, predicted_days_until_next double, "
-                                          "predicted_next_shop_date date, confidence_score double, "
-                                          "model_name string, predicted_at date")
-    else:
-        preds = SM.predict_shop_returns(feats, cat, model, as_of).drop("features").withColumn(
-            "predicted_at", as_of)
-    return cat, feats, preds
-
-
 def mart_shop_predictions(spark: SparkSession, base: str) -> DataFrame:
-    """Every catalog item with its recurrence features and latest model prediction."""
-    return W.mart_shop_predictions(*_predictions(spark, base))
-
-
-def upcoming_returns(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """The items most confidently predicted to return, soonest first among equals."""
-    return W.upcoming_returns(W.mart_shop_predictions(*_predictions(spark, base)), n)
+    """Every catalog item with its recurrence features and latest stored prediction."""
+    cosmetics = _t(spark, base, "cosmetics")
+    stored = current_predictions(_t(spark, base, "cosmetic_predictions"))
+    return W.mart_shop_predictions(cosmetics, S.cosmetic_features(cosmetics, _t(spark, base, "cosmetic_shop_appearances")),
+                                   stored.drop("prediction_id").withColumnRenamed("created_at", "predicted_at"))
 
 
 def cache_lookups(spark: SparkSession, base: str) -> DataFrame:

@@ -54,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = _FALLBACK_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="gamelens-"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)

@@ -62,6 +62,20 @@ SCHEMAS: dict[str, str] = {
         "assists int, revives int, materials_gathered int, materials_used int, "
         "total_traveled double, kill_feed_events int, created_at timestamp"
     ),
+    "cosmetic_predictions": (
+        "prediction_id string, cosmetic_id string, predicted_days_until_next double, "
+        "predicted_next_shop_date date, confidence_score double, model_name string, created_at timestamp"
+    ),
+    "provider_payloads": (
+        "payload_id string, fetched_at timestamp, offers array<struct<offer_id string, regular_price int, "
+        "final_price int, layout_id string, layout_name string, bundle_id string, offer_type string, "
+        "offer_name string, dev_name string, items array<struct<id string, name string>>>>"
+    ),
+    "player_captures": (
+        "capture_id string, account_id string, modes array<struct<ranking_type string, ranking_track_id string, "
+        "current_division string, highest_division string, promotion_progress double, "
+        "current_player_ranking int>>, captured_at timestamp"
+    ),
 }
 
 

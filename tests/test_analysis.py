@@ -95,41 +95,21 @@ def test_ranked_history_tracks_priority_and_order(spark):
     assert [(r.track_id, r.rank_value) for r in reload] == [("r2", 3)]
 
 
-def _brute_forecast(values):
-    """The rank-forecast rule written out over a Python list."""
-    def avg(xs):
-        return _js_round(sum(xs) / len(xs))
-    n = len(values)
-    xs = list(range(n))
-    sx, sy = sum(xs), sum(values)
-    sxy = sum(x * y for x, y in zip(xs, values))
-    sx2 = sum(x * x for x in xs)
-    d = n * sx2 - sx * sx
-    slope = 0 if d == 0 else (n * sxy - sx * sy) / d
-    start = max(1, n - 4)
-    recent = [values[i] - values[i - 1] for i in range(start, n)]
-    blended = slope * 0.65 + avg(recent) * 0.35
-    nxt = max(1, min(18, values[-1] + blended))
-    intercept = avg(values) - slope * avg(xs)
-    err = avg([abs(v - (slope * i + intercept)) for i, v in enumerate(values)])
-    conf = "alta" if n >= 4 and err < 0.75 else "media" if n >= 3 and err < 1.5 else "baja"
-    return nxt, conf
-
-
-def _js_round(x):
-    import math
-    return math.floor(x * 100 + 0.5) / 100
-
-
-@pytest.mark.parametrize("values", [[4.0, 7.0], [10.0, 11.5, 13.2, 13.0, 16.0, 17.0], [18.0, 9.0, 12.0]])
-def test_rank_forecast_matches_rule(spark, values):
+@pytest.mark.parametrize("values, score, confidence, direction", [
+    ([4.0, 7.0], 10.0, "baja", "rising"),           # slope 3, last change 3
+    ([10.0, 12.0, 14.0, 16.0], 18.0, "alta", "rising"),  # on a line
+    ([18.0, 9.0, 12.0], 9.0, "baja", "falling"),    # slope -3, mean change -3, mean distance 2.67
+    ([5.0, 5.0, 6.0], 6.5, "media", "rising"),      # slope 0.5, mean change 0.5, mean distance 0.22
+    ([7.0], 7.0, "baja", "hold"),
+])
+def test_rank_forecast(spark, values, score, confidence, direction):
     rows = [("p", "br", f"t{i}", i + 1, v, v, 0, 0) for i, v in enumerate(values)]
     hist = spark.createDataFrame(rows, "account_id string, category string, track_id string, seq int, "
                                        "rank_score double, highest_rank_score double, rank_value int, "
                                        "highest_rank_value int")
     got = A.rank_forecast(hist).collect()[0]
-    want, conf = _brute_forecast(values)
-    assert got.predicted_score == pytest.approx(want) and got.confidence == conf
+    assert got.predicted_score == pytest.approx(score)
+    assert (got.confidence, got.direction) == (confidence, direction)
 
 
 def test_score_to_rank_name(spark):

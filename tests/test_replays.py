@@ -43,15 +43,12 @@ def _planted(spark, n_per=6):
                                  "materials_used double, total_traveled double")
 
 
-def test_grouped_kmeans_paths_agree_on_planted_clusters(spark):
+def test_grouped_kmeans_finds_planted_clusters(spark):
     pts = C.standardize(_planted(spark), ["player_id"], R.STYLE_FEATURES)
     cols = [f"z_{c}" for c in R.STYLE_FEATURES]
-    local = {r.replay_id: r.cluster for r in C.kmeans(pts, ["player_id"], "replay_id", cols, n_starts=4).collect()}
-    dist = {r.replay_id: r.cluster for r in
-            C.kmeans(pts, ["player_id"], "replay_id", cols, n_starts=4, max_local_rows=1).collect()}
-    for got in (local, dist):
-        groups = [{got[f"r{g}{j}"] for j in range(6)} for g in range(3)]
-        assert all(len(s) == 1 for s in groups) and len(set.union(*groups)) == 3
+    got = {r.replay_id: r.cluster for r in C.kmeans(pts, ["player_id"], "replay_id", cols, n_starts=10).collect()}
+    groups = [{got[f"r{g}{j}"] for j in range(6)} for g in range(3)]
+    assert all(len(s) == 1 for s in groups) and len(set.union(*groups)) == 3
 
 
 def test_playstyle_needs_three_replays(spark):

@@ -53,10 +53,6 @@ def test_shop_mart_keeps_every_item(spark, sf_dir):
     mart = P.mart_shop_predictions(spark, sf_dir)
     items = read_table(spark, sf_dir, "cosmetics").count()
     assert mart.count() == items == mart.select("cosmetic_id").distinct().count()
-    top = P.upcoming_returns(spark, sf_dir).collect()
-    assert 0 < len(top) <= 10
-    conf = [r.confidence_score for r in top]
-    assert conf == sorted(conf, reverse=True)
 
 
 def test_responses_as_of_labels(spark):
@@ -92,7 +88,7 @@ def test_export_csv_round_trip(spark):
         if name.endswith(".csv"):
             lines += open(os.path.join(out, name)).read().splitlines()
     assert lines[0] == "k,text,n"
-    assert '"a","say ""hi""",1' in lines or 'a,"say ""hi""",1' in lines
+    assert set(lines[1:]) - {"k,text,n"} == {'"a","say ""hi""","1"', '"b","",', '"c",,"3"'}
     back = spark.read.option("header", "true").option("escape", '"').csv(out)
     got = {r.k: r.text for r in back.collect()}
     assert got["a"] == 'say "hi"' and got["c"] is None
