@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gamelens.llm import (decontamination, exact_duplicates, fuzzy_lines, html_text, language, near_duplicates, packing,
                           quality, quotations, repeated_spans)
@@ -96,6 +97,14 @@ def test_fuzzy_lines_keep_one_occurrence(spark):
     assert got == {1: [], 2: [1], 3: [0, 1], 4: []}
 
 
+def test_frequent_line_has_the_hash_of_a_rare_one(spark):
+    line = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, 1, line)], "id long, key long, text string")
+    copies = docs.select("id", "key", F.repeat(F.concat("text", F.lit("\n")), F.lit(400)).alias("text"))
+    rare, frequent = (fuzzy_lines._simhash(fuzzy_lines._lines(x)).collect() for x in (docs, copies))
+    assert rare == frequent and len(rare) == 1
+
+
 def test_packing_covers_every_token_once(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
