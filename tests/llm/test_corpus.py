@@ -97,12 +97,27 @@ def test_fuzzy_lines_keep_one_occurrence(spark):
     assert got == {1: [], 2: [1], 3: [0, 1], 4: []}
 
 
-def test_frequent_line_has_the_hash_of_a_rare_one(spark):
+def test_frequent_line_has_the_keys_of_a_rare_one(spark):
     line = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(1, 1, line)], "id long, key long, text string")
     copies = docs.select("id", "key", F.repeat(F.concat("text", F.lit("\n")), F.lit(400)).alias("text"))
-    rare, frequent = (fuzzy_lines._simhash(fuzzy_lines._lines(x)).collect() for x in (docs, copies))
-    assert rare == frequent and len(rare) == 1
+    rare, frequent = (sorted(fuzzy_lines._keys(fuzzy_lines._lines(x), 0.8).collect()) for x in (docs, copies))
+    assert rare == frequent and len(rare) == fuzzy_lines.SKETCH
+
+
+def _removed(spark, lines):
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return {r.doc_id for r in fuzzy_lines.repeated_lines(docs).collect() if r.removed}
+
+
+def test_fuzzy_lines_find_changed_words(spark):
+    # Made-up lines of 4 to 120 words; the second of each pair has about one word in ten changed.
+    lines = []
+    for n in (4, 7, 10, 15, 40, 120):
+        words = [f"w{n}x{i}" + "abc" for i in range(n)]
+        lines += [" ".join(words), " ".join(w.replace("w", "v").replace("x", "y") if i % 10 == 2 else w for i, w in enumerate(words))]
+    lines += ["thnt.", "thnd.", "abcdefghij", "abXdefgYij", "unlike", "nothing of this stands elsewhere"]
+    assert _removed(spark, lines) == {1, 3, 5, 7, 9, 11, 13, 15}
 
 
 def test_packing_covers_every_token_once(docs):
