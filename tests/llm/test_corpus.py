@@ -120,6 +120,17 @@ def test_fuzzy_lines_find_changed_words(spark):
     assert _removed(spark, lines) == {1, 3, 5, 7, 9, 11, 13, 15}
 
 
+def test_fuzzy_lines_link_similar_lines_that_differ_from_the_first(spark):
+    # Made-up lines: all start with the same words, but only neighbours are similar.
+    lines = [" ".join(["all", "have", "this"] + [f"g{i // 2}w{k}" for k in range(30)] + [f"end{i}"]) for i in range(12)]
+    assert _removed(spark, lines) == {1, 3, 5, 7, 9, 11}
+
+
+def test_fuzzy_lines_tell_very_long_lines_apart(spark):
+    texts = [[f"{x}{i}" for i in range(20000)] for x in "abc"]
+    assert _removed(spark, [" ".join(t + end) for t in texts for end in ([], ["end"])]) == {1, 3, 5}
+
+
 def test_packing_covers_every_token_once(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
