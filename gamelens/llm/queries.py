@@ -14,6 +14,7 @@ from gamelens.llm.html_text import extract_pages
 from gamelens.llm.near_duplicates import near_duplicate_groups
 from gamelens.llm.packing import pack_documents
 from gamelens.llm.repeated_spans import remove_repeated_spans
+from gamelens.llm.similarity_join import similar_sets
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -24,6 +25,7 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets overlap by 85 % or more."""
     return near_duplicate_groups(read_table(spark, tables, "documents"), shingle=3, threshold=0.85)
 
+
 def sequence_packing(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as sequences of 2048 tokens of the word vocabulary in ``TOKENIZER_DIR``."""
     return pack_documents(read_table(spark, tables, "documents"),
@@ -74,3 +76,8 @@ def fuzzy_lines(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What remains of each document without strings of 50 bytes that an earlier one has."""
     return remove_repeated_spans(read_table(spark, tables, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents linked by five-word shingle sets that overlap by 80 % or more."""
+    return similar_sets(read_table(spark, tables, "documents"))
