@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gamelens.llm import language, quality
+from gamelens.llm.collocations import collocations
 from gamelens.llm.decontamination import contamination_digest, find_passages
 from gamelens.llm.exact_duplicates import exact_duplicate_groups
 from gamelens.llm.fuzzy_lines import repeated_lines
@@ -81,3 +82,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents linked by five-word shingle sets that overlap by 80 % or more."""
     return similar_sets(read_table(spark, tables, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return collocations(read_table(spark, tables, "documents"))
