@@ -9,6 +9,7 @@ the rows still reaches the shuffle as one row per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -29,43 +30,30 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, earliest
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
-                     order: Sequence) -> DataFrame:
-    """Rows of ``incoming`` whose key is not in ``target`` (first write wins).
+def _same_key(a: str, b: str, keys: Sequence[str]) -> Column:
+    return reduce(Column.__and__, [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys])
 
-    Repeats inside ``incoming`` keep their earliest row by ``order``.
-    """
-    first = latest_per_key(incoming, keys, order, earliest=True).select(*incoming.columns)
-    return first.join(target.select(*keys), list(keys), "left_anti")
+
+def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``incoming`` whose key is not in ``target`` (first write wins); null keys equal each other."""
+    return incoming.alias("i").join(target.select(*keys).alias("t"), _same_key("i", "t", keys), "left_anti")
 
 
-def upsert_latest(target: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence,
-                  update_cols: Sequence[str] | None = None) -> DataFrame:
-    """The table after merging ``incoming`` into ``target``: last write wins.
+def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], newest: str | None = None,
+           keep: Sequence[str] = ()) -> DataFrame:
+    """``target`` after taking in ``incoming``, which holds each key at most once.
 
-    ``order`` ranks versions of a key (stored rows rank below incoming ones
-    on ties).  Columns outside ``update_cols`` keep the value of the first
-    version ever written.
+    An incoming row replaces the stored one, unless the stored one is later by
+    the column ``newest``.  The columns in ``keep`` never change once stored.
     """
     cols = list(target.columns)
-    both = (target.select(*cols).withColumn("_batch", F.lit(0))
-            .unionByName(incoming.select(*cols).withColumn("_batch", F.lit(1))))
-    ordering = F.struct(*_cols(order), F.col("_batch"))
-    values = [c for c in cols if c not in keys]
-    keep_first = [c for c in values if update_cols is not None and c not in update_cols]
-    aggs = [F.max_by(F.struct(*values), ordering).alias("_last")]
-    if keep_first:
-        aggs.append(F.min_by(F.struct(*keep_first), ordering).alias("_first"))
-    merged = both.groupBy(*keys).agg(*aggs)
-    out = []
-    for c in cols:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in keep_first:
-            out.append(F.col(f"_first.{c}").alias(c))
-        else:
-            out.append(F.col(f"_last.{c}").alias(c))
-    return merged.select(*out)
+    both = (target.withColumn("_run", F.lit(0))
+            .unionByName(incoming.select(*cols).withColumn("_run", F.lit(1))))
+    order = F.struct(newest, "_run") if newest else F.col("_run")
+    last = [c for c in cols if c not in keys and c not in keep]
+    merged = both.groupBy(*keys).agg(F.max_by(F.struct(*last), order).alias("_last"),
+                                     *[F.min_by(F.struct(*keep), "_run").alias("_first")] * bool(keep))
+    return merged.select(*[F.col(c if c in keys else f"_first.{c}" if c in keep else f"_last.{c}").alias(c) for c in cols])
 
 
 def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,

@@ -65,19 +65,33 @@ def _text(column: Column | str) -> Column:
 
 
 def shop_offers(payloads: DataFrame) -> DataFrame:
-    """Every offer of every stored shop with its section and title."""
+    """Every offer of every stored shop with its section, title and subtitle."""
     offers = payloads.select(F.col("payload_id").alias("shop_id"), F.posexplode("offers").alias("at", "o"))
     bundle = _text("o.bundle_id").isNotNull() | F.coalesce(F.col("o.offer_type") == "Bundle", F.lit(False))
     name = F.when(bundle, F.coalesce(_text("o.offer_name"), _text("o.dev_name")))
+    item = F.try_element_at(F.col("o.items"), F.lit(1))
     return offers.select(
         "shop_id", (F.col("at") + 1).alias("position"), "o.offer_id",
         F.coalesce(_text("o.layout_name"), _text("o.layout_id"), F.lit("Sin seccion")).alias("section"),
-        F.coalesce(name, _text(F.try_element_at(F.col("o.items"), F.lit(1))["name"]), F.lit("Oferta sin nombre"))
-        .alias("title"), "o.regular_price", "o.final_price",
+        F.coalesce(name, _text(item["name"]), F.lit("Oferta sin nombre")).alias("title"),
+        F.coalesce(_text(item["type"]), _text(item["rarity"]), F.lit("Articulo de tienda")).alias("subtitle"),
+        "o.regular_price", "o.final_price",
         F.coalesce(F.col("o.regular_price") > F.col("o.final_price"), F.lit(False)).alias("discounted"),
         F.col("o.items.id").alias("items"))
 
 
+def search_offers(payloads: DataFrame, section: str | None = None, text: str | None = None) -> DataFrame:
+    """Offers of one section (default: all) that show ``text`` in their title, subtitle or section, in any case."""
+    offers = shop_offers(payloads)
+    if section is not None:
+        offers = offers.where(F.col("section") == section)
+    if text and text.strip():
+        shown = F.concat_ws(" ", "title", "subtitle", "section")
+        offers = offers.where(F.contains(F.lower(shown), F.lower(F.lit(text.strip()))))
+    ids = F.filter(F.coalesce("items", F.array().cast("array<string>")), lambda x: x != "")
+    return offers.select("shop_id", "position", "offer_id", "section", "title", "subtitle", ids.alias("item_ids"))
+
+
 def offers_with_predictions(payloads: DataFrame, predictions: DataFrame, cosmetics: DataFrame) -> DataFrame:
     """Every shop offer with the return prediction of its first item that has one."""
     offers = shop_offers(payloads)
@@ -86,7 +100,7 @@ def offers_with_predictions(payloads: DataFrame, predictions: DataFrame, cosmeti
               .select("cosmetic_id", F.struct(F.col("cosmetic_id").alias("predicted_item_id"), *_FIGURES).alias("p")))
     first = (offers.select("shop_id", "position", F.posexplode("items").alias("at", "cosmetic_id"))
              .join(usable, "cosmetic_id").groupBy("shop_id", "position").agg(F.min_by("p", "at").alias("p")))
-    return offers.drop("items").join(first, ["shop_id", "position"], "left").select("*", "p.*").drop("p")
+    return offers.drop("items", "subtitle").join(first, ["shop_id", "position"], "left").select("*", "p.*").drop("p")
 
 
 def shop_sections(payloads: DataFrame) -> DataFrame:

@@ -67,14 +67,34 @@ SCHEMAS: dict[str, str] = {
         "predicted_next_shop_date date, confidence_score double, model_name string, created_at timestamp"
     ),
     "provider_payloads": (
-        "payload_id string, fetched_at timestamp, offers array<struct<offer_id string, regular_price int, "
+        "payload_id string, item string, fetched_at timestamp, platform_route string, regional_route string, "
+        "overview string, offers array<struct<offer_id string, regular_price int, "
         "final_price int, layout_id string, layout_name string, bundle_id string, offer_type string, "
-        "offer_name string, dev_name string, items array<struct<id string, name string>>>>"
+        "offer_name string, dev_name string, items array<struct<id string, name string, type string, rarity string>>>>"
     ),
     "player_captures": (
-        "capture_id string, account_id string, modes array<struct<ranking_type string, ranking_track_id string, "
+        "capture_id string, account_id string, provider string, timeframe string, "
+        "groups array<struct<input_method string, mode string, kills bigint, matches bigint, wins bigint, "
+        "deaths bigint, score bigint, minutes_played bigint, top3 bigint, top5 bigint, top10 bigint>>, "
+        "modes array<struct<ranking_type string, ranking_track_id string, "
         "current_division string, highest_division string, promotion_progress double, "
-        "current_player_ranking int>>, captured_at timestamp"
+        "current_player_ranking int, last_updated_at string>>, rival_id string, captured_at timestamp"
+    ),
+    "leaderboard_pages": (
+        "page_id string, event_id string, event_window_id string, page int, total_pages int, "
+        "entries array<struct<rank int, points_earned double, "
+        "players array<struct<account_id string, username string, flag_token string>>, "
+        "sessions array<struct<team_elims int, elims int, player_elims int, placement int, matches_played int, "
+        "victories int>>>>, fetched_at timestamp"
+    ),
+    "decoded_replays": (
+        "replay_id string, upload_id string, file_name string, playlist string, started_at timestamp, "
+        "duration_seconds double, official_eliminations int, official_placement int, "
+        "players array<struct<slot string, player_id string, player_name string, is_bot boolean, kills int, "
+        "team_kills int, placement int>>, teams array<struct<slots array<string>, team_kills int, placement int>>, "
+        "kill_feed array<struct<victim string, finisher string, revived boolean>>, "
+        "eliminations array<struct<at_seconds double, eliminator string, eliminated string, weapon string, "
+        "knocked boolean, distance double>>"
     ),
 }
 
