@@ -69,31 +69,30 @@ def _contains(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[cells >> np.uint64(6)] >> (cells & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _phrases(batch: pa.RecordBatch, sizes: range, words, pairs):
-    """Phrases that start in the batch's chunks and may be frequent: bytes, bounds, hash, weight and row of each."""
+def _phrases(batch: pa.RecordBatch, sizes: range, filters: list):
+    """Phrases that start in the batch's chunks and may be frequent: bytes, bounds, hash, weight and row of each.
+
+    A phrase is frequent only if it is so without its last and without its
+    first word; ``filters`` tells this for phrases of one word, of two, and so on.
+    """
     weights = batch.column(3).to_numpy()
-    languages = [zlib.crc32(x.encode()) for x in batch.column(0).to_pylist()]
+    languages = np.array([zlib.crc32(x.encode()) for x in batch.column(0).to_pylist()], np.uint64) * _STEP
     for row, data, offsets in tb.text_slices(batch.column(2), 4 * tb.SLICE_BYTES):
         starts, ends, hashes, first, piece_end = _words(data, offsets)
         chunk = np.repeat(np.arange(len(first) - 1), np.diff(first)) + row
-        seed = np.array(languages, np.uint64)[chunk] * _STEP
         mine = np.arange(len(starts)) - first[chunk - row] < batch.column(1).to_numpy()[chunk]
-        alone = tb.mix(seed + hashes)
-        able = _contains(words.value, alone) if words else np.ones(len(starts), bool)
-        at, key, linked = np.flatnonzero(able), seed + hashes, None
+        at, key, able = np.arange(len(starts)), languages[chunk], np.ones(len(starts) + 1, bool)
         for size in range(1, sizes.stop):
-            if size > 1:
-                # Every word of a frequent phrase is frequent, and so is every pair of neighbours.
-                at = at[at + size - 1 < piece_end[at]]
-                at = at[able[at + size - 1]] if size == 2 or linked is None else at[linked[at + size - 2]]
-                key[at] = key[at] * _STEP + hashes[at + size - 1]
-                if size == 2 and pairs:
-                    linked = np.zeros(len(starts), bool)
-                    at = at[_contains(pairs.value, tb.mix(key[at]))]
-                    linked[at] = True
+            at = at[at + size - 1 < piece_end[at]]
+            at = at[able[at + (size > 1)]]
+            key[at] = key[at] * _STEP + hashes[at + size - 1]
+            if size <= len(filters):
+                at = at[_contains(filters[size - 1].value, tb.mix(key[at]))]
             if size in sizes:
                 own = at[mine[at]]
                 yield data, starts[own], ends[own + size - 1], tb.mix(key[own]), weights[chunk[own]], chunk[own]
+            able = np.zeros(len(starts) + 1, bool)
+            able[at] = True
 
 
 def _sums(keys: np.ndarray, weights: np.ndarray):
@@ -103,7 +102,7 @@ def _sums(keys: np.ndarray, weights: np.ndarray):
     return keys[order][new], np.add.reduceat(weights[order], new) if len(keys) else weights, order[new]
 
 
-def _count_hashes(size: int, words=None):
+def _count_hashes(size: int, filters: list):
     """How often the phrases of ``size`` words occur, by hash."""
     def run(batches):
         keys, counts, held = [], [], 0
@@ -113,7 +112,7 @@ def _count_hashes(size: int, words=None):
             return key, n
 
         for batch in batches:
-            for _, _, _, key, weight, _ in _phrases(batch, range(size, size + 1), words, None):
+            for _, _, _, key, weight, _ in _phrases(batch, range(size, size + 1), filters):
                 key, n, _ = _sums(key, weight)
                 keys.append(key)
                 counts.append(n)
@@ -129,7 +128,7 @@ def _count_hashes(size: int, words=None):
     return run
 
 
-def _count_texts(longest: int, words, pairs):
+def _count_texts(longest: int, filters: list):
     """How often the phrases that may be frequent occur, by text."""
     def table(counts: dict) -> pa.RecordBatch:
         lang, phrase = zip(*counts) if counts else ((), ())
@@ -140,7 +139,7 @@ def _count_texts(longest: int, words, pairs):
         counts: dict = {}
         for batch in batches:
             languages, text, source = batch.column(0).to_pylist(), b"", None
-            for data, starts, ends, key, weight, row in _phrases(batch, range(1, longest + 1), words, pairs):
+            for data, starts, ends, key, weight, row in _phrases(batch, range(1, longest + 1), filters):
                 if data is not source:
                     text, source = data.tobytes(), data
                 _, n, place = _sums(key, weight)
@@ -160,9 +159,9 @@ def _count_texts(longest: int, words, pairs):
 def _frequent(counts: DataFrame, least: int):
     """A filter that passes every hash with ``least`` occurrences, and few others."""
     cell = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    rows = (counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .groupBy(F.shiftright(cell, 6).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int)))").alias("bits"))
-            .toArrow())
+    rows = (counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(cell.alias("cell"))
+            .groupBy(F.shiftright("cell", 6).alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(cell & 63 as int)))").alias("bits")).toArrow())
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return counts.sparkSession.sparkContext.broadcast(bits)
@@ -173,17 +172,18 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """Count phrases of up to ``longest`` words with ``least`` or more occurrences, and all words.
 
     Returns ``(lang, phrase, a)`` and, per language, ``(lang, n)`` with the
-    number of words.  Two passes over the distinct chunks find out which words
-    and pairs are frequent; the last one counts, by their text, the phrases that
-    consist of such pairs.  The filters between them are of fixed size.  They
+    number of words.  Each pass over the distinct chunks finds the frequent
+    phrases of one size, and with them what the next size can consist of; the
+    last pass counts by text.  The filters between them are of fixed size.  They
     may let more pass in a very large corpus, but never drop a frequent phrase.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     chunks = materialize(texts.mapInArrow(_parse(longest), "lang string, words int, chunk string")
                          .groupBy("lang", "words", "chunk").agg(F.count("*").alias("n")))
-    words = _frequent(chunks.mapInArrow(_count_hashes(1), "key long, n long"), least)
-    pairs = _frequent(chunks.mapInArrow(_count_hashes(2, words), "key long, n long"), least)
-    counts = (chunks.mapInArrow(_count_texts(longest, words, pairs), "lang string, phrase string, a long")
+    filters: list = []
+    for size in range(1, longest):
+        filters.append(_frequent(chunks.mapInArrow(_count_hashes(size, list(filters)), "key long, n long"), least))
+    counts = (chunks.mapInArrow(_count_texts(longest, filters), "lang string, phrase string, a long")
               .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
     return materialize(counts), chunks.groupBy("lang").agg(F.sum(F.col("words") * F.col("n")).alias("n"))
 
@@ -203,7 +203,11 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     ``rank``, ``phrase``, its count ``a``, the counts ``l`` and ``r`` of its
     parts, ``n`` and ``score``.
     """
-    counts, totals = phrase_counts(docs, text_col, lang_col, longest, least)
+    return rank_phrases(*phrase_counts(docs, text_col, lang_col, longest, least), top)
+
+
+def rank_phrases(counts: DataFrame, totals: DataFrame, top: int) -> DataFrame:
+    """Score and rank counted phrases: see :func:`collocations` and :func:`phrase_counts`."""
 
     def part(start, length):
         return F.array_join(F.slice("words", start, length), " ")
