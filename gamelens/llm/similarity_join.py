@@ -40,32 +40,45 @@ def _least_overlap(n, percent: int):
     return (n * percent + 99) // 100
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)]), pa.int64()))
+def _name(values: np.ndarray) -> int:
+    """An identity of a set: the sum of its mixed members is the same in any order."""
+    return int(tb.mix(values.view(np.uint64)).sum(dtype=np.uint64).view(np.int64))
 
 
-def _sketch(size: int, percent: int):
-    """Per text: set size, an identity of the set, and its least hashes, of which similar sets share some."""
+def _sketch(size: int):
+    """The set size of each text and an identity of the set."""
     def run(batches):
         for batch in batches:
-            counts, names, heads = [], [], []
-            for values in _sets(batch.column(2), size):
+            rows = [(len(x), _name(x)) for x in _sets(batch.column(2), size)]
+            n, node = np.array(rows, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n), pa.array(node)],
+                                             ["id", "key", "n", "node"])
+    return run
+
+
+def _heads(size: int, percent: int):
+    """The least hashes of each text's set; similar sets share some of them."""
+    def run(batches):
+        for batch in batches:
+            heads, names = [np.zeros(0, np.int64)], []
+            for values in _sets(batch.column(0), size):
                 n = len(values)
-                counts.append(n)
-                names.append(int(tb.mix(values.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)))
                 heads.append(values[:n - _least_overlap(n, percent) + max(1, n // 10)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(names, pa.int64()), _lists(heads)],
-                ["id", "key", "n", "node", "head"])
+                names.append(_name(values))
+            nodes = np.repeat(np.array(names, np.int64), [len(x) for x in heads[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(heads)), pa.array(nodes)], ["h", "node"])
     return run
 
 
 def _whole_sets(size: int):
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(list(_sets(batch.column(1), size)))],
-                                             ["node", "shingles"])
+            sets = list(_sets(batch.column(0), size))
+            offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_name(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*sets, np.zeros(0, np.int64)]), pa.int64()))],
+                ["node", "n", "shingles"])
     return run
 
 
@@ -151,12 +164,12 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     in one of these lists belong to one cluster, so a passage that many texts
     share does not bring them together.
     """
-    rows = sets.select("node", "n", F.explode("shingles").alias("h"))
+    rows = sets.select("node", F.explode("shingles").alias("h"))
     lists = rows.groupBy("h").agg(F.count("*").alias("length")).where("length > 1")
-    shared = F.sort_array(F.collect_list(F.struct("length", "h")))
+    shared = F.sort_array(F.collect_set(F.struct("length", "h")))
     least = F.expr(f"(n * {percent} + 99) div 100").cast("int")
-    known = materialize(rows.join(lists, "h").groupBy("node", "n").agg(F.transform(shared, lambda x: x["h"]).alias("shingles"))
-                        .where(F.size("shingles") >= least))
+    known = materialize(rows.join(lists, "h").groupBy("node").agg(F.transform(shared, lambda x: x["h"]).alias("shingles"))
+                        .join(sets.select("node", "n").distinct(), "node").where(F.size("shingles") >= least))
     short = known.select("node", F.explode(F.slice("shingles", F.lit(1), F.size("shingles") - least + 1)).alias("h"))
     hubs = short.groupBy("h").agg(F.min("node").alias("v"), F.max("node").alias("last")).where("v < last")
     met = connected_components(short.join(hubs, "h").where("node <> v").select(F.col("node").alias("u"), "v").distinct())
@@ -229,19 +242,17 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text, F.lit("")), id_col).alias("key"),
                         text.alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    sketches = materialize(texts.mapInArrow(_sketch(shingle, percent),
-                                            f"id {id_type}, key long, n long, node long, head array<long>"))
-    nodes = materialize(sketches.where("n > 0").groupBy("node").agg(F.min("id").alias("least_id"), F.min("key").alias("key"),
-                                                                    F.max("n").alias("n")))
+    sketches = materialize(texts.mapInArrow(_sketch(shingle), f"id {id_type}, key long, n long, node long"))
+    nodes = materialize(sketches.where("n > 0").groupBy("node").agg(
+        F.min("id").alias("least_id"), F.min("key").alias("key"), F.max("n").alias("n"), F.count("*").alias("copies")))
 
-    heads = sketches.select("key", "head").join(nodes.select("key", "node", "n"), "key").select("node", "n", F.explode("head").alias("h"))
+    # Hashing the texts again costs less than keeping the heads of all sets on disk.
+    heads = texts.select("text").mapInArrow(_heads(shingle, percent), "h long, node long")
     shared = heads.groupBy("h").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("h")
     least = F.greatest(F.lit(1), F.expr(f"(n * {percent} + 99) div 100 div 10"))
-    able = materialize(heads.join(shared, "h").groupBy("node", "n").agg(F.count("*").alias("c")).where(F.col("c") >= least)
-                       .join(nodes.select("node", "key"), "node").select("node", "n", "key"))
-    sets = (texts.select("key", "text").join(able.select("key", "node"), "key").select("node", "text")
-            .mapInArrow(_whole_sets(shingle), "node long, shingles array<long>").join(able.select("node", "n"), "node")
-            .dropDuplicates(["node"]))
+    able = materialize(heads.join(shared, "h").groupBy("node").agg(F.count("*").alias("c")).join(nodes, "node")
+                       .where(F.col("c") >= least * F.col("copies")).select("key"))
+    sets = texts.join(able, "key", "left_semi").select("text").mapInArrow(_whole_sets(shingle), "node long, n long, shingles array<long>")
     labels = _links(_clusters(materialize(sets), percent), percent)
 
     groups = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
