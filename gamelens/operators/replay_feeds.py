@@ -60,3 +60,15 @@ def reconcile_replay_stats(replays: DataFrame) -> DataFrame:
         F.coalesce("feed_deaths", "event_deaths").alias("deaths"),
         F.coalesce("official_placement", "me.placement", "team.placement").alias("placement"),
         F.coalesce(*[F.when(c.isNotNull(), F.lit(name)) for name, c in sources.items()]).alias("stats_source"))
+
+
+def elimination_feed(replays: DataFrame) -> DataFrame:
+    """Every elimination of every replay, with the players' names where the replay knows them."""
+    rows = replays.select("replay_id", "players", F.posexplode("eliminations").alias("position", "e"))
+
+    def name(player_id: Column) -> Column:
+        known = F.filter("players", lambda p: (F.lower(p["player_id"]) == F.lower(player_id)) & J.nonblank(p["player_name"]).isNotNull())
+        return F.coalesce(F.try_element_at(known, F.lit(1))["player_name"], player_id)
+
+    return rows.select("replay_id", "position", "e.at_seconds", name(F.col("e.eliminator")).alias("eliminator"),
+                       name(F.col("e.eliminated")).alias("eliminated"), "e.weapon", "e.knocked", "e.distance")

@@ -41,13 +41,6 @@ def validate_appearances(appearances: DataFrame, cosmetics: DataFrame) -> DataFr
     return j.select("id", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def split_valid(appearances: DataFrame, cosmetics: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows with a reason) for quarantine writes."""
-    checked = appearances.join(validate_appearances(appearances, cosmetics), "id")
-    return (checked.where("valid").drop("valid", "reason"),
-            checked.where("NOT valid").drop("valid"))
-
-
 def appearance_blocks(appearances: DataFrame) -> DataFrame:
     """Runs of consecutive shop days per item and the gap before each run.
 
@@ -259,16 +252,6 @@ def explode_shop_appearances(api_calls: DataFrame) -> DataFrame:
     return best.select("cosmetic_id", "shop_date", "source", "v.*")
 
 
-def upsert_appearances(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Appearances table after a shop ingest: the newest payload wins per key."""
-    keys = ["cosmetic_id", "shop_date", "source"]
-    both = (stored.select(*incoming.columns).withColumn("_rank", F.lit(0))
-            .unionByName(incoming.withColumn("_rank", F.lit(1))))
-    vals = [c for c in incoming.columns if c not in keys]
-    best = both.groupBy(*keys).agg(F.max_by(F.struct(*vals), "_rank").alias("v"))
-    return best.select(*keys, "v.*")
-
-
 def backfill_shop(daily_shops: DataFrame, start=None, end=None) -> DataFrame:
     """One row per day of an inclusive date range with the stored daily shop
     snapshots of that day (0 when the day is missing and would be fetched).

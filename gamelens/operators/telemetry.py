@@ -314,13 +314,10 @@ def guard_message_size(outbox: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) ->
     )
 
 
-def archive_responses(api_calls: DataFrame, archived: DataFrame | None = None) -> DataFrame:
-    """Bodies of calls that have one, only for ids not archived yet."""
-    rows = api_calls.where(F.col("response_body").isNotNull()).select(
+def archive_responses(api_calls: DataFrame) -> DataFrame:
+    """Bodies of the calls that have one."""
+    return api_calls.where(F.col("response_body").isNotNull()).select(
         F.col("id").alias("api_call_id"), "response_body", "created_at")
-    if archived is not None:
-        rows = rows.join(archived.select("api_call_id"), "api_call_id", "left_anti")
-    return rows
 
 
 def build_call_log(api_calls: DataFrame) -> DataFrame:

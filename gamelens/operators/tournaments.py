@@ -28,7 +28,8 @@ def merge_tournament_feeds(feeds: DataFrame) -> DataFrame:
         "fetched_at", "payload")
 
 
-def _main_location(window: Column) -> Column:
+def main_location(window: Column) -> Column:
+    """The score location of a window that is marked as main, else its first one."""
     locs = J.varray(window, "$.scoreLocations")
     main = F.get(F.filter(locs, lambda l: J.vbool(l, "$.isMain") == F.lit(True)), 0)
     return F.coalesce(main, F.get(locs, 0))
@@ -42,7 +43,7 @@ def flatten_tournament_windows(tournaments: DataFrame) -> DataFrame:
                             J.vstr(v, "$.displayData.tournamentDisplayId"), F.col("event_id"))
     rows = tournaments.select("event_id", name.alias("name"),
                               F.explode_outer(J.varray(v, "$.eventWindows")).alias("w"))
-    loc = _main_location(F.col("w"))
+    loc = main_location(F.col("w"))
     wid = J.vstr("w", "$.eventWindowId")
     return rows.select(
         "event_id", wid.alias("event_window_id"), "name",
@@ -62,7 +63,7 @@ def tournament_prizes(tournaments: DataFrame) -> DataFrame:
     """Payout rows per window from its main score location, in array order."""
     v = F.try_parse_json("payload")
     wins = tournaments.select("event_id", F.explode(J.varray(v, "$.eventWindows")).alias("w"))
-    loc = _main_location(F.col("w"))
+    loc = main_location(F.col("w"))
     tables = wins.select("event_id", J.vstr("w", "$.eventWindowId").alias("event_window_id"),
                          F.posexplode(J.varray(loc, "$.payoutTables")).alias("t_pos", "t"))
     ranks = tables.select("*", F.posexplode(J.varray("t", "$.ranks")).alias("r_pos", "r"))
@@ -109,11 +110,6 @@ def upsert_placements(placements: DataFrame) -> DataFrame:
     return latest_per_key(placements.select(*cols), ["account_id", "event_window_id"], order)
 
 
-def merge_placements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored placements table after merging a new batch (latest capture wins)."""
-    return upsert_placements(stored.unionByName(incoming, allowMissingColumns=True))
-
-
 def tournament_profile(current: DataFrame) -> DataFrame:
     p = current.where(F.col("placement") > 0)
     pl = F.col("placement")

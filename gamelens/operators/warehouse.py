@@ -148,9 +148,8 @@ def dim_cosmetic(cosmetics: DataFrame) -> DataFrame:
 
 def export_shop_appearances(appearances: DataFrame, cosmetics: DataFrame, n: int = 100) -> DataFrame:
     """The newest appearances by shop day, with the item's name, type and rarity."""
-    top = appearances.orderBy(F.desc("shop_date"), F.asc("id")).limit(n)
     cat = cosmetics.select("cosmetic_id", "name", "type", "rarity")
-    return top.join(cat, "cosmetic_id").select(
+    return appearances.join(cat, "cosmetic_id").orderBy(F.desc("shop_date"), F.asc("id")).limit(n).select(
         "id", "cosmetic_id", "name", "type", "rarity", "shop_date", "source", "regular_price",
         "final_price", "ingested_at")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gamelens.operators import replays as R
+from gamelens.session import materialize
+from gamelens.sources.stored import stored_for
 from gamelens.sources.tables import read_table
 
 
@@ -75,8 +77,15 @@ FROM g
 """
 
 
-def replay_player_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return R.replay_player_metrics(R.replay_features(_replays(spark, base)))
+def replay_player_metrics(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Metrics per player, also added to the analysis snapshots and the progress rows as of the newest replay."""
+    replays = _replays(spark, base)
+    metrics = materialize(R.replay_player_metrics(R.replay_features(replays)))
+    as_of = F.lit(replays.agg(F.max("created_at")).first()[0]).cast("timestamp")
+    snapshots, progress = R.analysis_snapshots(metrics, as_of), R.progress_rows(metrics, as_of)
+    stored_for(snapshots, ["account_id", "created_at"], store, "analysis-snapshots").insert(snapshots)
+    stored_for(progress, ["account_id", "metric_name", "created_at"], store, "progress").insert(progress)
+    return metrics
 
 
 REPLAY_PLAYER_METRICS_SQL = "WITH " + _FEATURES + """
@@ -125,8 +134,10 @@ def replay_playstyle(spark: SparkSession, base: str) -> DataFrame:
     return R.replay_playstyle(R.replay_features(_replays(spark, base)))
 
 
-def normalize_replays(spark: SparkSession, base: str) -> DataFrame:
-    return R.normalize_replays(_replays(spark, base))
+def normalize_replays(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Clean replay rows, taken into the stored ones."""
+    rows = R.normalize_replays(_replays(spark, base))
+    return stored_for(rows, ["replay_id", "player_id"], store, "replays").upsert(rows, newest="created_at")
 
 
 NORMALIZE_REPLAYS_SQL = """

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gamelens.operators import shop as S
 from gamelens.operators import shop_model as M
+from gamelens.session import materialize
+from gamelens.sources.stored import stored_for
 from gamelens.sources.tables import read_table
 
 
@@ -28,8 +30,12 @@ FROM cosmetic_shop_appearances
 """
 
 
-def validate_appearances(spark: SparkSession, base: str) -> DataFrame:
-    return S.validate_appearances(_apps(spark, base), _cat(spark, base))
+def validate_appearances(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Whether each appearance is valid; rejected rows go whole into a quarantine table with their reason."""
+    checked = materialize(S.validate_appearances(_apps(spark, base), _cat(spark, base)))
+    rejected = _apps(spark, base).join(checked.where("not valid").select("id", "reason"), "id")
+    stored_for(rejected, ["id"], store, "rejected-appearances").upsert(rejected)
+    return checked
 
 
 VALIDATE_APPEARANCES_SQL = """
@@ -177,8 +183,8 @@ FROM j WHERE appearance_index > 0
 """
 
 
-def shop_return_model(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    """Train the gap forest on all training rows and forecast recurring items."""
+def shop_return_model(spark: SparkSession, base: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Train the gap forest on all training rows, forecast recurring items and store the forecasts."""
     apps, cat = _apps(spark, base), _cat(spark, base)
     model = M.train_shop_gap_model(S.shop_gap_training_rows(apps, cat))
     as_of_col = S.default_as_of(apps) if as_of is None else F.lit(as_of).cast("date")
@@ -187,22 +193,36 @@ def shop_return_model(spark: SparkSession, base: str, as_of=None) -> DataFrame:
         return spark.createDataFrame(
             [], "cosmetic_id string, predicted_days_until_next double, "
                 "predicted_next_shop_date date, confidence_score double, model_name string")
-    return M.predict_shop_returns(feats, cat, model, as_of_col).drop("features")
+    # Each item is predicted once a run; the features stay with the prediction that they gave.
+    rows = materialize(M.predict_shop_returns(feats, cat, model, as_of_col).withColumn("run_date", as_of_col))
+    stored_for(rows, ["cosmetic_id", "run_date", "model_name"], store, "predictions").insert(rows)
+    return rows.drop("features", "run_date")
 
 
-def extract_daily_shop(spark: SparkSession, base: str) -> DataFrame:
-    """Daily shop snapshots from successful shop calls; the latest call wins."""
-    return S.extract_daily_shop(read_table(spark, base, "api_calls"))
+def extract_daily_shop(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Daily shop snapshots from successful shop calls, taken into the stored ones; the latest call wins."""
+    rows = S.extract_daily_shop(read_table(spark, base, "api_calls"))
+    return stored_for(rows, ["shop_date", "source"], store, "daily-shop").upsert(rows, newest="captured_at")
 
 
-def shop_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Shop history rows: item count and price totals per shop call."""
-    return S.shop_totals(read_table(spark, base, "api_calls"))
+def shop_totals(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Item count and price totals per shop call; calls that the shop history lacks are added to it."""
+    rows = S.shop_totals(read_table(spark, base, "api_calls"))
+    table = stored_for(rows, ["id"], store, "shop-history")
+    table.insert(rows)
+    return table.read()
 
 
-def explode_shop_appearances(spark: SparkSession, base: str) -> DataFrame:
-    """Appearance rows (item, shop day, source) unpacked from shop payloads."""
-    return S.explode_shop_appearances(read_table(spark, base, "api_calls"))
+def explode_shop_appearances(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Appearance rows (item, shop day, source) unpacked from shop payloads.
+
+    Items of the catalog are taken into the stored appearances, others into a table of rejects.
+    """
+    rows, keys = materialize(S.explode_shop_appearances(read_table(spark, base, "api_calls"))), ["cosmetic_id", "shop_date", "source"]
+    known = _cat(spark, base).select("cosmetic_id")
+    for name, how in (("appearances", "left_semi"), ("unknown-items", "left_anti")):
+        stored_for(rows, keys, store, name).upsert(rows.join(known, "cosmetic_id", how))
+    return rows
 
 
 def backfill_shop(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gamelens.operators import telemetry as T
 from gamelens.operators.warehouse import export_csv
-from gamelens.session import new_run_dir
+from gamelens.session import materialize, new_run_dir
+from gamelens.sources.stored import stored_for
 from gamelens.sources.tables import read_table
 
 
@@ -243,13 +244,24 @@ def build_outbox(spark: SparkSession, base: str) -> DataFrame:
     return T.build_outbox(_calls(spark, base))
 
 
-def guard_message_size(spark: SparkSession, base: str) -> DataFrame:
-    """Relay outcome per outbox message under the broker size limit."""
-    return T.guard_message_size(T.build_outbox(_calls(spark, base))).drop("message")
+def guard_message_size(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Relay outcome per outbox message under the broker size limit.
 
+    What is too large even without its body goes into a table of dead letters, and all ids into one of published messages.
+    """
+    rows = materialize(T.guard_message_size(T.build_outbox(_calls(spark, base))))
+    dead = rows.where("outcome = 'dead'").select(F.col("id").alias("offset_value"), F.col("message").alias("raw_value"))
+    stored_for(dead, ["offset_value"], store, "dead-letters").upsert(dead)
+    stored_for(rows.select("id", "published"), ["id"], store, "published").upsert(rows)
+    return rows.drop("message")
 
-def archive_responses(spark: SparkSession, base: str) -> DataFrame:
-    return T.archive_responses(_calls(spark, base))
+
+def archive_responses(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The archived response bodies, after adding those of calls that the archive lacks."""
+    rows = T.archive_responses(_calls(spark, base))
+    table = stored_for(rows, ["api_call_id"], store, "responses")
+    table.insert(rows)
+    return table.read()
 
 
 ARCHIVE_RESPONSES_SQL = """
@@ -274,9 +286,10 @@ FROM api_calls ORDER BY created_at DESC, id DESC LIMIT 100
 """
 
 
-def rebuild_minute_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Minute metrics replayed from the whole call log."""
-    return T.rebuild_minute_metrics(_calls(spark, base))
+def rebuild_minute_metrics(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Minute metrics replayed from the whole call log, in the place of the stored ones."""
+    rows = T.rebuild_minute_metrics(_calls(spark, base))
+    return stored_for(rows, ["window_start", "action", "api_source"], store, "minute-metrics").replace(rows)
 
 
 REBUILD_MINUTE_METRICS_SQL = """

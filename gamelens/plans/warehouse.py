@@ -176,8 +176,7 @@ def export_shop_appearances(spark: SparkSession, base: str, n: int = 100) -> Dat
 EXPORT_SHOP_APPEARANCES_SQL = """
 SELECT a.id, a.cosmetic_id, c.name, c.type, c.rarity, a.shop_date, a.source, a.regular_price,
        a.final_price, a.ingested_at
-FROM (SELECT * FROM cosmetic_shop_appearances ORDER BY shop_date DESC, id LIMIT 100) a
-JOIN cosmetics c USING (cosmetic_id)
+FROM cosmetic_shop_appearances a JOIN cosmetics c USING (cosmetic_id) ORDER BY a.shop_date DESC, a.id LIMIT 100
 """
 
 

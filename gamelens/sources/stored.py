@@ -10,19 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gamelens.operators.common import insert_if_absent, upsert
-from gamelens.session import materialize
+from gamelens.session import materialize, new_run_dir
 
 
 class StoredTable:
     """One stored table under ``path``, which must be shared storage on a cluster.
 
-    ``schema`` is a DDL string.  Rows with equal ``keys`` are one row; null keys
+    ``schema`` is a DDL string or a struct type.  Rows with equal ``keys`` are one row; null keys
     equal each other.  One job may write at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, list(keys)
 
     def versions(self) -> list[int]:
@@ -49,6 +50,10 @@ class StoredTable:
         rows.select(*self.read().columns).write.mode("overwrite").parquet(f"{self.path}/v={version}")
         return self.read(version)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of all stored ones."""
+        return self._write(rows)
+
     def upsert(self, incoming: DataFrame, newest: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """Replace the rows with incoming keys and add the others; see :func:`gamelens.operators.common.upsert`."""
         return self._write(upsert(self.read(), incoming, self.keys, newest, keep))
@@ -58,3 +63,9 @@ class StoredTable:
         added = materialize(insert_if_absent(self.read(), incoming, self.keys))
         self._write(self.read().unionByName(added.select(*self.read().columns)))
         return added
+
+
+def stored_for(rows: DataFrame, keys: Sequence[str], store: str | None, name: str) -> StoredTable:
+    """The table ``name`` in the folder ``store`` with the columns of ``rows``; without a folder, in a new one."""
+    spark = rows.sparkSession
+    return StoredTable(spark, f"{store.rstrip('/')}/{name}" if store else new_run_dir(spark, name), rows.schema, keys)

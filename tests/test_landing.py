@@ -23,6 +23,8 @@ CASES = {
     "times": (captures.normalize_time_columns, captures.NORMALIZE_TIME_COLUMNS_SQL),
     "matchups": (matches.lol_matchups, matches.LOL_MATCHUPS_SQL),
     "replays": (matches.reconcile_replay_stats, matches.RECONCILE_REPLAY_STATS_SQL),
+    "modes": (captures.mode_breakdown, captures.MODE_BREAKDOWN_SQL),
+    "search": (leaderboard_plans.search_leaderboard, leaderboard_plans.SEARCH_LEADERBOARD_SQL),
     "delivery": (delivery.reconcile_delivery, delivery.RECONCILE_DELIVERY_SQL),
 }
 
@@ -264,3 +266,63 @@ def test_placement_takes_the_newest_page_and_the_first_entry(spark):
     got = {r.account_id: (r.placement, r.eliminations, r.avg_placement, r.total_matches)
            for r in leaderboards.leaderboard_placements(spark.createDataFrame(rows, SCHEMAS["leaderboard_pages"])).collect()}
     assert got == {"a": (7, 7, 2.0, 2), "c": (20, 7, 2.0, 2)}
+
+
+def test_countries_and_team_search(spark, sf_dir):
+    def entry(rank, *players):
+        return rank, 5.0, [(a, name, flag) for a, name, flag in players], []
+
+    rows = [("p", "e", "w", 0, 1, [entry(3, ("a", "Ünal", "GroupIdentity_GeoIdentity_mexico"), ("b", None, "USA")),
+                                   entry(12, ("c", "zoë", "Atlantis"), ("d", "", None))], _time(2026, 1, 1))]
+    pages = spark.createDataFrame(rows, SCHEMAS["leaderboard_pages"])
+    got = {r.country_code: (r.players, r.best_placement, r.top_10) for r in leaderboards.country_standings(pages).collect()}
+    assert got == {"MX": (1, 3, 1), "US": (1, 3, 1), None: (2, 12, 0)}
+    assert [(r.position, r.usernames) for r in leaderboards.search_teams(pages, "üN").collect()] == [(1, ["Ünal"])]
+    assert sum(r.placements for r in leaderboard_plans.country_standings(spark, sf_dir).collect()) == leaderboard_plans.leaderboard_placements(
+        spark, sf_dir).count()
+
+
+def test_a_place_wins_the_lowest_threshold_it_reaches(spark, sf_dir):
+    def rank(threshold, *payouts):
+        return {"threshold": threshold, "payouts": [{"rewardType": "cash", "value": v, "quantity": q} for v, q in payouts]}
+
+    tables = [{"ranks": [rank(10, ("USD", 5)), rank(1, ("USD", 100), ("hat", None)), rank(10, ("USD", 77))]}, {"ranks": [rank(2, ("USD", 1))]}]
+    payload = {"eventWindows": [{"eventWindowId": "w", "scoreLocations": [{"payoutTables": []}, {"isMain": True, "payoutTables": tables}]},
+                                {"eventWindowId": "w", "scoreLocations": [{"payoutTables": tables}]}]}
+    feed = spark.createDataFrame([("e", json.dumps(payload))], "event_id string, payload string")
+    entries = [(place, 1.0, [(name, name, None)], []) for place, name in ((1, "first"), (2, "second"), (10, "tenth"), (11, "last"), (0, "none"))]
+    pages = spark.createDataFrame([("p", "e", "w", 0, 1, entries, _time(2026, 1, 1))], SCHEMAS["leaderboard_pages"])
+    got = {(r.account_id, r.value): (r.windows, r.total_quantity) for r in leaderboards.tournament_earnings(pages, feed).collect()}
+    assert got == {("first", "USD"): (1, 101.0), ("first", "hat"): (1, 0.0), ("second", "USD"): (1, 6.0), ("tenth", "USD"): (1, 5.0)}
+    assert leaderboard_plans.tournament_earnings(spark, sf_dir).count() > 0
+
+
+def test_history_closes_versions_and_goes_on_from_the_stored_one(spark, sf_dir, tmp_path):
+    def payloads(*versions):
+        return _payloads(spark, [{"payload_id": str(day), "item": json.dumps({"id": "A", "name": name}), "fetched_at": _time(2026, 1, day)}
+                                 for day, name in versions])
+
+    def periods(history):
+        return [(r.name, r.valid_from.day, r.valid_to and r.valid_to.day, r.is_current) for r in history.orderBy("valid_from").collect()]
+
+    whole = [("x", 1, 3, False), ("y", 3, 4, False), ("x", 4, None, True)]
+    assert periods(catalog.cosmetics_history(payloads((1, "x"), (2, "x"), (3, "y"), (4, "x")))) == whole
+    stored = catalog.cosmetics_history(payloads((1, "x"), (2, "x")))
+    assert periods(catalog.cosmetics_history(payloads((2, "x"), (3, "y"), (4, "x")), stored)) == whole
+    first = catalog_plans.cosmetics_history(spark, sf_dir, str(tmp_path))
+    again = catalog_plans.cosmetics_history(spark, sf_dir, str(tmp_path))
+    current = first.where("is_current").select(*catalog_plans.normalize_cosmetics(spark, sf_dir).columns)
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+    assert current.exceptAll(catalog_plans.normalize_cosmetics(spark, sf_dir)).isEmpty()
+
+
+def test_exported_replays_name_their_players(spark, sf_dir, tmp_path):
+    players = [("s1", "ID1", " ", False, 1, None, None), ("s1", "id1", "Ann", False, 1, None, None)]
+    events = [(1.0, "Id1", "ghost", "axe", False, 2.0), (2.0, None, "ID1", None, True, None)]
+    rows = [("r", "u", "f", None, _time(2026, 1, 1), 1.0, None, None, players, [], None, events)]
+    feed = replay_feeds.elimination_feed(spark.createDataFrame(rows, SCHEMAS["decoded_replays"])).collect()
+    assert [(r.position, r.eliminator, r.eliminated) for r in feed] == [(0, "Ann", "ghost"), (1, None, "Ann")]
+    feed = matches.export_replays(spark, sf_dir, str(tmp_path))
+    replays = read_table(spark, sf_dir, "decoded_replays").count()
+    assert spark.read.json(f"{tmp_path}/eliminations").count() == feed.count() > 0
+    assert spark.read.json(f"{tmp_path}/matches-json").count() == spark.read.csv(f"{tmp_path}/matches-csv", header=True).count() == replays
