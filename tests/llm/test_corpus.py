@@ -101,7 +101,8 @@ def test_frequent_line_has_the_keys_of_a_rare_one(spark):
     line = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(1, 1, line)], "id long, key long, text string")
     copies = docs.select("id", "key", F.repeat(F.concat("text", F.lit("\n")), F.lit(400)).alias("text"))
-    rare, frequent = (sorted(fuzzy_lines._keys(fuzzy_lines._lines(x), 0.8).collect()) for x in (docs, copies))
+    none = fuzzy_lines._lines(docs.limit(0))
+    rare, frequent = (sorted(fuzzy_lines._keys(fuzzy_lines._lines(x), none, 0.8).collect()) for x in (docs, copies))
     assert rare == frequent and len(rare) == fuzzy_lines.SKETCH
 
 
