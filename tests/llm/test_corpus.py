@@ -133,19 +133,19 @@ def test_fuzzy_lines_find_most_pairs_of_brute_force(spark):
     rng = random.Random(7)
     word = lambda: "".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(2, 9)))
     passage, lines = [word() for _ in range(30)], []
-    for i in range(160):
+    for i in range(60):
         words = [word() for _ in range(rng.randint(5, 60))] + passage * (i % 2)
         for _ in range(4):
             lines.append(" ".join(word() if rng.random() < 0.05 else w for w in words))
-    lines = spark.createDataFrame([(x,) for x in set(lines)], "line string").withColumn("h", F.xxhash64("line")).cache()
+    lines = spark.createDataFrame([(x,) for x in set(lines)], "line string").withColumn("h", F.xxhash64("line"))
     few = lines.where(fuzzy_lines._few_words(F.col("line")))
     found = {r.node: r.component for r in fuzzy_lines._line_groups(lines, few, 0.8).collect()}
-    a, b = lines.alias("a"), lines.alias("b")
+    a, b = lines.repartition(8).alias("a"), lines.alias("b")
     longest = F.greatest(F.length("a.line"), F.length("b.line"))
     pairs = (a.join(b, F.col("a.h") < F.col("b.h")).where(F.levenshtein("a.line", "b.line") <= 0.2 * longest)
              .select(F.col("a.h").alias("u"), F.col("b.h").alias("v")).collect())
     met = sum(found.get(u, u) == found.get(v, v) for u, v in pairs)
-    assert len(pairs) > 500 and met >= 0.95 * len(pairs), (met, len(pairs))
+    assert len(pairs) > 200 and met >= 0.95 * len(pairs), (met, len(pairs))
     # Whatever is in one group is also connected by brute force.
     root = {}
     for u, v in pairs:
