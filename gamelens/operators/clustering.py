@@ -3,14 +3,17 @@
 * One model (``kmeans_global``): the centroids, k x starts vectors, stay on
   the driver as in MLlib; every iteration is one pass in which each
   partition returns only its per-(start, cluster) sums.
-* Per-group models (``kmeans_grouped``): each Lloyd iteration
+* Per-group models of up to ``TASK_POINTS`` points (``kmeans_in_tasks``): every
+  group is fitted by the task that holds it, so no centroids leave the task.
+* Per-group models of more points (``kmeans_grouped``): each Lloyd iteration
   is one Spark job; every point meets the packed centroid list of its group,
   and new centroids are partial-then-final averages per (group, start,
   cluster), so a group with a third of all points is split across all map
   tasks.  The centroid table is checkpointed to the shared checkpoint folder
   after each iteration, which cuts the lineage and survives executor loss.
 
-Starts are seeded deterministically.
+Both kinds of per-group models begin with the same points and take the same
+steps.  Starts are seeded deterministically.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from gamelens.session import shared_dir
 
 #: Iterations after which a fit stops even if centroids still move.
 MAX_ITERATIONS = 50
+#: Groups of up to so many points are fitted inside one task.
+TASK_POINTS = 10_000
 
 
 def _sqdist(a: Column, b: Column) -> Column:
@@ -224,15 +229,74 @@ def kmeans_grouped(points: DataFrame, group_cols: Sequence[str], id_col: str,
     return assignments, centroids
 
 
+def _fit_group(x, order, k: int, max_iter: int):
+    """Labels and squared distances of the best of several starts; ``order`` ranks the points per start."""
+    import numpy as np
+
+    cents = x[order[:, :k]]
+    n_starts, k, dim = cents.shape
+
+    def assign():
+        # Dimensions are added one by one, in the order that the distributed iterations use.
+        # An unknown distance counts as the least, also as there.
+        d = np.zeros((len(x), n_starts, k))
+        for i in range(dim):
+            d += (x[:, None, None, i] - cents[None, :, :, i]) ** 2
+        lab = d.argmin(-1)
+        return lab, np.take_along_axis(d, lab[..., None], -1)[..., 0]
+
+    known, filled = (~np.isnan(x)).astype(float), np.nan_to_num(x)
+    for _ in range(max_iter):
+        member = (assign()[0][..., None] == np.arange(k)).astype(float)
+        counts = np.einsum("nsk,nd->skd", member, known)
+        with np.errstate(invalid="ignore"):
+            means = np.einsum("nsk,nd->skd", member, filled) / counts
+        new = np.where(member.any(0)[..., None], means, cents)
+        still = np.array_equal(new, cents, equal_nan=True)
+        cents = new
+        if still:
+            break
+    lab, dist = assign()
+    cost = np.where(np.isnan(dist).all(0), -np.inf, np.nansum(dist, axis=0))
+    best = int(cost.argmin())
+    return lab[:, best], dist[:, best]
+
+
+def kmeans_in_tasks(points: DataFrame, group_cols: Sequence[str], id_col: str, feature_cols: Sequence[str],
+                    k: int = 3, n_starts: int = 10, seed: int = 42, max_iter: int = MAX_ITERATIONS) -> DataFrame:
+    """The assignments of ``kmeans_grouped`` for groups that fit into one task each."""
+    import numpy as np
+    import pyarrow as pa
+
+    keys, feats = list(group_cols), list(feature_cols)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(n_starts - 1)),
+                         lambda s: F.xxhash64(F.col(id_col).cast("string"), s, F.lit(seed)))
+    rows = points.select(*keys, id_col, *[F.col(c).cast("double").alias(c) for c in feats], starts.alias("_h"))
+    schema = ", ".join(f"`{c}` {points.schema[c].dataType.simpleString()}" for c in [*keys, id_col])
+
+    def fit(table: pa.Table) -> pa.Table:
+        x = np.column_stack([table[c].to_numpy() for c in feats]).astype(float)
+        hashes = table["_h"].combine_chunks().flatten().to_numpy().reshape(len(x), n_starts)
+        lab, dist = _fit_group(x, hashes.argsort(axis=0, kind="stable").T, k, max_iter)
+        return (table.select([*keys, id_col]).append_column("cluster", pa.array(lab, pa.int32()))
+                .append_column("sq_distance", pa.array(dist, pa.float64(), from_pandas=True)))
+
+    return rows.groupBy(*keys).applyInArrow(fit, schema + ", cluster int, sq_distance double")
+
+
 def kmeans(points: DataFrame, group_cols: Sequence[str], id_col: str, feature_cols: Sequence[str],
            k: int = 3, n_starts: int = 10, seed: int = 42) -> DataFrame:
     """Assign every point to a cluster of its group's best k-means fit.
 
     One model for all points (no group columns) keeps the centroids on the
-    driver.  Per-group models are fitted together by distributed iterations,
-    whatever the size of a group.
+    driver.  Of per-group models, those of large groups are fitted together by
+    distributed iterations, all others inside tasks.
     """
-    fit = kmeans_grouped if group_cols else kmeans_global
-    args = (list(group_cols),) if group_cols else ()
-    assignments, _ = fit(points, *args, id_col, feature_cols, k, n_starts, seed)
-    return assignments
+    keys, args = list(group_cols), (id_col, feature_cols, k, n_starts, seed)
+    if not keys:
+        return kmeans_global(points, *args)[0]
+    large = points.groupBy(*keys).count().where(F.col("count") > TASK_POINTS).select(*keys)
+    if large.isEmpty():
+        return kmeans_in_tasks(points, keys, *args)
+    small = kmeans_in_tasks(points.join(large, keys, "left_anti"), keys, *args)
+    return small.unionByName(kmeans_grouped(points.join(large, keys, "left_semi"), keys, *args)[0])

@@ -4,7 +4,8 @@ summaries, per-player metrics, trends, play style and player matching.
 Per-player summaries are grouped aggregates.  Trend slopes are computed
 from running sums (n, sum x, sum y, sum xy, sum xx) so they need no second
 pass over a player's rows; play-style models use the grouped k-means, which
-routes a player with very many replays to the distributed path.
+fits players inside tasks and only those with very many replays by distributed
+iterations.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 """Replay queries against SQL and hand-built replay rows."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -51,6 +52,22 @@ def test_grouped_kmeans_finds_planted_clusters(spark):
     assert all(len(s) == 1 for s in groups) and len(set.union(*groups)) == 3
 
 
+def test_small_groups_are_clustered_without_a_pass_per_iteration(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(g, f"{g}{i}", rng.random(), rng.random() if i else None) for g, n in (("a", 40), ("b", 7), ("c", 2)) for i in range(n)]
+    points = spark.createDataFrame(rows, "g string, id string, x double, y double")
+    args = (["g"], "id", ["x", "y"])
+    found = {}
+    for size in (100, 10):
+        monkeypatch.setattr(C, "TASK_POINTS", size)
+        spark.sparkContext.setJobGroup(f"groups of {size}", "")
+        found[size] = {r.id: r.cluster for r in C.kmeans(points, *args).collect()}
+    spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("groups of 100")) < 8
+    assert found[100] == found[10] == {r.id: r.cluster for r in C.kmeans_grouped(points, *args)[0].collect()}
+    assert len(found[100]) == len(rows)
+
+
 def test_playstyle_needs_three_replays(spark):
     t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     schema = ("replay_id string, player_id string, display_name string, placement int, created_at timestamp, "
