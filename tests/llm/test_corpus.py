@@ -154,6 +154,27 @@ def test_fuzzy_lines_find_most_pairs_of_brute_force(spark):
     assert all(root[node] == root[component] for node, component in found.items())
 
 
+def test_long_lines_are_compared_by_edits(spark):
+    # Made-up lines of 1800 characters: a letter of every word changed, and a third of the words replaced.
+    words = [f"word{i:04}" for i in range(200)]
+    others = [[w.replace("w", "v") for w in words], [w if i % 3 else "xxxxxxxx" for i, w in enumerate(words)]]
+    rows = spark.createDataFrame([(" ".join(words), " ".join(x)) for x in others], "a string, b string")
+    got = rows.select(fuzzy_lines._similar(F.col("a"), F.col("b"), 0.8).alias("same")).collect()
+    assert [r.same for r in got] == [True, False]
+
+
+def test_every_pair_of_lines_with_a_common_key_is_compared(spark, monkeypatch):
+    # Made-up lines that share one key; 0 to 2 are in one group, and of the others 3 and 7, and 4 and 2, are similar.
+    monkeypatch.setattr(fuzzy_lines, "BLOCK_LINES", 2)
+    lines = [chr(97 + i) * 20 for i in range(10)]
+    lines[7], lines[4] = lines[3] + "x", lines[2] + "x"
+    texts = spark.createDataFrame(list(enumerate(lines)), "h long, line string")
+    members = texts.select("h", F.explode(F.array(F.lit(5), F.lit(6))).alias("key"))
+    labels = spark.createDataFrame([(1, 0), (2, 0)], "node long, component long")
+    found = fuzzy_lines._links_across(members, labels, texts, 0.8).collect()
+    assert sorted(tuple(sorted(r)) for r in found) == [(2, 4), (3, 7)]
+
+
 def test_fuzzy_lines_tell_very_long_lines_apart(spark):
     texts = [[f"{x}{i}" for i in range(20000)] for x in "abc"]
     assert _removed(spark, [" ".join(t + end) for t in texts for end in ([], ["end"])]) == {1, 3, 5}
