@@ -78,6 +78,28 @@ def test_repeated_spans(docs):
     assert got[8].kept_sha256 == hashlib.sha256("head two é\n".encode()).hexdigest() and got[3].n_bytes == 0
 
 
+def test_repeated_spans_in_many_chunks_shuffle_the_texts_once(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "CHUNK_BYTES", 2000)
+    monkeypatch.setattr(repeated_spans, "PART_BYTES", 5000)
+    rng = random.Random(7)
+    # Made-up texts: pieces of a few passages between random letters.
+    passages = ["".join(rng.choices("abcé ", k=150)) for _ in range(4)]
+    texts = {}
+    for i in range(60):
+        a, b = sorted(rng.choices(range(150), k=2))
+        texts[i] = "".join(rng.choices("xyz", k=rng.randrange(40))) + rng.choice(passages)[a:b] + "-" * rng.randrange(70)
+    first, expected = {}, {}
+    for i, text in texts.items():
+        data = text.encode()
+        windows = [data[k:k + 50] for k in range(len(data) - 49)]
+        hit = {k + j for k, w in enumerate(windows) if first.setdefault(w, i) < i for j in range(50)}
+        kept = bytes(x for k, x in enumerate(data) if k not in hit)
+        expected[i] = (len(data), len(hit), len(hit - {k + 1 for k in hit}), hashlib.sha256(kept).hexdigest())
+    out = repeated_spans.remove_repeated_spans(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r[0]: tuple(r[1:]) for r in out.collect()} == expected
+    assert out._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
+
+
 def test_benchmark_passages_in_one_and_in_many_blocks(spark, docs):
     items = [(1, " ".join(f"p{i}" for i in range(5, 17))), (2, "HEAD two"), (None, "tail one"), (4, None), (5, "w7 w9")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
