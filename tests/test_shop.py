@@ -4,8 +4,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from gamelens.operators import shop as S
+from gamelens.operators import shop as S, shop_model as M
 from gamelens.plans import shop as P
 from tests.conftest import assert_same_rows, spark_pdf
 
@@ -109,3 +110,20 @@ def test_shop_payload_extractors(spark):
     assert apps[("T", "fortnite-api")].giftable is True
     only_first = S.explode_shop_appearances(calls.where("id = 'c1'")).collect()
     assert {r.cosmetic_id: r.offer_id for r in only_first} == {"X": "o2", "T": "o1"}
+
+
+def test_forest_counts_repeated_rows_and_splits_every_index(spark):
+    # Made-up gaps: 60 indexes, each with its own gap, in 50 equal rows; emotes return a hundred days later.
+    training = (spark.range(60 * 50 * 2).select(
+        (F.col("id") % 60).alias("appearance_index"), F.when(F.col("id") < 3000, "outfit").otherwise("emote").alias("type"),
+        F.lit("rare").alias("rarity"), F.lit("unknown").alias("series"))
+        .withColumn("days_since_previous", F.col("appearance_index") * 3 % 59 + F.when(F.col("type") == "emote", 100).otherwise(0)))
+    model = M.train_shop_gap_model(training, num_trees=5)
+    items = [(str(i), i, 0, 1.0) for i in range(3, 60)]
+    features = spark.createDataFrame(items, "cosmetic_id string, appearances_count long, days_since_last_seen int, avg_gap_days double")
+    catalog = features.select("cosmetic_id", F.when(F.col("appearances_count") % 2 == 0, "outfit").otherwise("emote").alias("type"),
+                              F.lit("rare").alias("rarity"), F.lit(None).cast("string").alias("series"))
+    got = M.predict_shop_returns(features, catalog, model, F.lit("2025-01-01").cast("date")).collect()
+    assert {r.cosmetic_id: r.predicted_days_until_next for r in got} == {
+        str(i): i * 3 % 59 + 100.0 * (i % 2) for i in range(3, 60)}
+    assert M.train_shop_gap_model(training.limit(19)) is None
