@@ -48,7 +48,8 @@ def standardize(df: DataFrame, group_cols: Sequence[str], feature_cols: Sequence
     stats = base.groupBy(*g).agg(
         *[F.avg(c).alias(f"_m_{c}") for c in feature_cols],
         *[F.stddev_pop(c).alias(f"_s_{c}") for c in feature_cols])
-    j = base.join(stats, g)
+    # Groups may be as many as players; a broadcast would send them all through the driver.
+    j = base.join(stats.hint("merge") if group_cols else stats, g)
     for c in feature_cols:
         sd = F.col(f"_s_{c}") + F.lit(eps)
         if zero_scale_to_one:

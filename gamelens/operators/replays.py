@@ -153,7 +153,8 @@ def replay_playstyle(features: DataFrame, n_starts: int = 10, seed: int = 42) ->
     """Per-player k-means of replays; the largest cluster's centroid names the style."""
     f = features.where(F.col("player_id").isNotNull())
     counts = f.groupBy("player_id").agg(F.count(F.lit(1)).alias("replays"))
-    f = f.join(counts.where(F.col("replays") >= 3), "player_id")
+    # There are as many counts as players, so they are not sent through the driver.
+    f = f.join(counts.where(F.col("replays") >= 3).hint("merge"), "player_id")
     z = C.standardize(f.select("player_id", "replay_id", *[F.col(c).cast("double").alias(c)
                                                            for c in STYLE_FEATURES]),
                       ["player_id"], STYLE_FEATURES)
@@ -162,7 +163,7 @@ def replay_playstyle(features: DataFrame, n_starts: int = 10, seed: int = 42) ->
     z = materialize(z)
     assign = materialize(C.kmeans(z, ["player_id"], "replay_id", zcols, k=3, n_starts=n_starts,
                                   seed=seed))
-    j = z.join(assign, ["player_id", "replay_id"])
+    j = z.join(assign.hint("merge"), ["player_id", "replay_id"])
     cents = j.groupBy("player_id", "cluster").agg(
         F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(c) for c in zcols])
     # At most three clusters per player reach this window.
@@ -170,7 +171,7 @@ def replay_playstyle(features: DataFrame, n_starts: int = 10, seed: int = 42) ->
     top = cents.withColumn("_r", F.row_number().over(w)).where("_r = 1")
     style = (F.when((F.col("z_kd") > 0.5) & (F.col("z_damage_to_players") > 0.5), "Agresivo")
              .when(F.col("z_materials_gathered") > 0.5, "Constructor").otherwise("Estrategico"))
-    return top.join(counts, "player_id").select("player_id", "replays", style.alias("playstyle"))
+    return top.join(counts.hint("merge"), "player_id").select("player_id", "replays", style.alias("playstyle"))
 
 
 def clean_player_id(c: Column) -> Column:

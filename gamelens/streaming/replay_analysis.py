@@ -28,15 +28,20 @@ ANALYSIS_SCHEMA = (
 
 
 def analyse_players(history: DataFrame, players: DataFrame) -> DataFrame:
-    """Metrics, trends and play style of ``players`` over their whole ``history``."""
-    mine = history.join(players, "player_id", "left_semi")
+    """Metrics, trends and play style of ``players`` over their whole ``history``.
+
+    All joins meet by player on the executors, so nothing that grows with the
+    players is sent through the driver.
+    """
+    mine = history.join(players.hint("merge"), "player_id", "left_semi")
     features = R.replay_features(mine)
     metrics = R.replay_player_metrics(features)
     trends = R.replay_trends(features)
     style = R.replay_playstyle(features).select("player_id", "playstyle")
     through = mine.groupBy("player_id").agg(F.max("created_at").alias("analysed_through"))
-    return (metrics.join(trends, "player_id", "left").join(style, "player_id", "left")
-            .join(through, "player_id", "left"))
+    for part in (trends, style, through):
+        metrics = metrics.join(part.hint("merge"), "player_id", "left")
+    return metrics
 
 
 def _process(layout: I.IngestLayout, batch: DataFrame, batch_id: int) -> None:

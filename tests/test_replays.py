@@ -79,3 +79,14 @@ def test_playstyle_needs_three_replays(spark):
     rows3 = rows + [("x9", "A", "a", None, t0, 9, 0, 900, 0, None, 0, 0, 500, 5, 1.0, 0)]
     out = R.replay_playstyle(R.replay_features(spark.createDataFrame(rows3, schema))).collect()
     assert len(out) == 1 and out[0].replays == 3
+
+
+def test_analysis_of_players_sends_no_join_side_through_the_driver(spark, sf_dir):
+    from gamelens.sources.tables import read_table
+    from gamelens.streaming.replay_analysis import analyse_players
+
+    history = read_table(spark, sf_dir, "replay_matches")
+    players = history.where("player_id is not null").select("player_id").distinct()
+    out = analyse_players(history, players)
+    assert len(out.collect()) == players.count()
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
