@@ -248,6 +248,31 @@ def test_template_text_of_a_host_is_left_out(spark):
     assert {r.text for r in got} == {f"Own {i}" for i in range(8)}
 
 
+def _page_texts(spark, bodies):
+    pages = [(i, f"http://h/{i}", body) for i, body in enumerate(bodies)]
+    got = html_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return [r.text.split("\n\n") for r in sorted(got)]
+
+
+def test_notice_repeated_inside_articles_is_left_out(spark):
+    # Made-up pages: the notice has no telling name; the heading belongs to the article, and copies are kept whole.
+    page = "<article><h2>Summary</h2><p>Story {0} begins with {0}</p><p>Read us daily</p><p>And {0} ends it</p></article>"
+    got = _page_texts(spark, [page.format(i) for i in range(8)])
+    assert got == [["Summary", f"Story {i} begins with {i}", f"And {i} ends it"] for i in range(8)]
+    assert all(len(x) == 4 for x in _page_texts(spark, [page.format(1)] * 8))
+
+
+def test_template_classes_are_ordered_and_nested(spark):
+    def page(*texts):
+        return "".join(f"<p>{x}</p>" for x in texts)
+
+    # Made-up pages: two texts of all pages change places; two others cross the larger class.
+    swapped = [page("top", *(["one", "two"] if i % 2 else ["two", "one"]), f"own {i}") for i in range(10)]
+    assert all(set(x) == {"one", "two", f"own {i}"} for i, x in enumerate(_page_texts(spark, swapped)))
+    crossing = [page("a", *["x"] * (i > 0), "b", *["y"] * (i > 0), "c", f"own {i}") for i in range(10)]
+    assert _page_texts(spark, crossing) == [["own 0"]] + [["x", "y", f"own {i}"] for i in range(1, 10)]
+
+
 def test_quotations_build_a_thread(spark):
     # Made-up mail: the second message quotes the first, the third quotes both.
     rows = [(1, "Shall we meet?"), (2, "Yes.\n> shall  we meet?"), (3, "Good\n> Yes.\n>> Shall we meet?"), (4, "Hello"),
