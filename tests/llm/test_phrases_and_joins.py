@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from gamelens.llm import collocations, similarity_join, spelling
+from gamelens.llm import collocations, near_duplicates, similarity_join, spelling
 
 LOWER = str.maketrans({c: chr(c + 32) for c in range(65, 91)})
 SCHEMA = "doc_id long, text string, lang string, n int, word string, node string"
@@ -136,6 +136,17 @@ def test_similar_sets_equal_brute_force(spark, monkeypatch, block):
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in got) == _components(rows, 80)
 
 
+def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+    # Made-up texts around the threshold; a text without an id is the only link between two others.
+    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 2000)
+    pick, words = random.Random(8), [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(f"x{i}n{k}" if k in pick.sample(range(100), 2) else w for k, w in enumerate(words)), "en") for i in range(60)]
+    chain = [f"c{i}" for i in range(100)]
+    rows += [(i, " ".join(chain[n:] + [f"d{k}" for k in range(n)]), "en") for i, n in ((70, 0), (None, 9), (71, 18))] + ODD
+    got = near_duplicates.near_duplicate_groups(_docs(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in got) == _components(rows, 80)
+
+
 @pytest.mark.parametrize("operator", [collocations.collocations, similarity_join.similar_sets,
                                       lambda d: spelling.spelling_variants(spelling.count_words(d))])
 def test_empty_table(spark, operator):
