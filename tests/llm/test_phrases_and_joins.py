@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from gamelens.llm import collocations, near_duplicates, similarity_join, spelling
 
@@ -60,6 +61,17 @@ def test_collocations_equal_brute_force(spark, top):
     assert sorted(map(tuple, got)) == want and len(want) >= 2 * min(top, 20)
 
 
+def test_each_frequent_phrase_is_read_in_one_part(spark):
+    # Made-up chunks: the same ten words in each of eight parts.
+    words = " ".join(f"w{i}" for i in range(10))
+    chunks = (spark.range(8, numPartitions=8).select(F.lit("en").alias("lang"), F.lit(10).alias("words"), F.lit(words).alias("chunk"),
+                                                     F.lit(1).cast("long").alias("n"), F.xxhash64("id").alias("part")))
+    frequent, filters = collocations._frequent_phrases(chunks, 3, 8)
+    got = [r.phrase for r in collocations._phrase_texts(chunks, frequent, filters).collect()]
+    names = words.split()
+    assert sorted(got) == sorted(" ".join(names[i:i + k]) for k in (1, 2, 3) for i in range(11 - k))
+
+
 def test_collocation_scores_pass_64_bits(spark):
     # 1000 * count * words is about 10 ** 22 here; the table stands for a corpus too large for a test.
     counts = spark.createDataFrame([("en", "a b", 10 ** 9), ("en", "a", 3 * 10 ** 9), ("en", "b", 7 * 10 ** 9)],
