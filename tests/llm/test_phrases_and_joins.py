@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamelens.llm import collocations, near_duplicates, similarity_join, spelling
+from gamelens.session import materialize
 
 LOWER = str.maketrans({c: chr(c + 32) for c in range(65, 91)})
 SCHEMA = "doc_id long, text string, lang string, n int, word string, node string"
@@ -148,6 +149,16 @@ def test_similar_sets_equal_brute_force(spark, monkeypatch, block):
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in got) == _components(rows, 80)
 
 
+def test_shared_shingles_are_shuffled_once(spark):
+    texts = materialize(_docs(spark, [(i, f"a b c d e f{i % 4} g{i}", "en") for i in range(12)]).select("text"))
+    rows = similarity_join._shared(texts.mapInArrow(similarity_join._heads(5, 80), "h long, node long"))
+    nodes = materialize(rows.select("node").distinct())
+    counts = rows.groupBy("node").count().join(nodes, "node")
+    assert counts.count() == 12 and len(counts.collect()) == 12
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("MapInArrow") == 1
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     # Made-up texts around the threshold; a text without an id is the only link between two others.
     monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 2000)
